@@ -53,34 +53,37 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition("customer_id", "invoice_no").dropDuplicates(list(LINE_COLUMNS))
 
 
-def invoice_totals(lines: DataFrame) -> DataFrame:
-    """One row per (customer, invoice) of known customers: country, time, value, kind."""
-    known = lines.filter(F.col("customer_id").isNotNull())
+def invoice_partials(lines: DataFrame) -> DataFrame:
+    """Per (customer, invoice) of known customers: country, time and value of the lines."""
     return (
-        distinct_lines(known)
+        lines.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "invoice_no")
         .agg(
             F.min("country").alias("country"),
             F.max("invoice_ts").alias("invoice_ts"),
             F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("amount"),
         )
-        .withColumn("purchase", is_purchase(F.col("invoice_no")))
     )
 
 
-def derive_rfm_snapshot(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per-customer recency, frequency, monetary and main country from invoice lines.
+def invoice_totals(lines: DataFrame) -> DataFrame:
+    """One row per (customer, invoice) of known customers, exact copies counted once."""
+    known = lines.filter(F.col("customer_id").isNotNull())
+    return invoice_partials(distinct_lines(known))
+
 
-    frequency counts distinct purchase invoices; recency is the days from the date of the
-    latest purchase to ``as_of`` (NULL without a purchase); monetary sums every line,
-    cancellations and adjustments included; country is the one on most of the customer's
-    invoices, ties to the smaller text.
+def customers_from_invoices(invoices: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customer measures from one row per (customer, invoice).
+
+    frequency counts purchase invoices; recency is the days from the date of the latest
+    purchase to ``as_of`` (NULL without a purchase); monetary sums every invoice,
+    cancellations and adjustments included; country is the one on most invoices, ties to
+    the smaller text.
     """
-    invoices = invoice_totals(lines)
-    purchase_ts = F.when(F.col("purchase"), F.col("invoice_ts"))
+    purchase = is_purchase(F.col("invoice_no"))
     customers = invoices.groupBy("customer_id").agg(
-        F.count_if("purchase").alias("frequency"),
-        F.max(purchase_ts).alias("last_purchase"),
+        F.count_if(purchase).alias("frequency"),
+        F.max(F.when(purchase, F.col("invoice_ts"))).alias("last_purchase"),
         F.sum("amount").alias("amount"),
         F.mode("country", True).alias("country"),
     )
@@ -94,6 +97,15 @@ def derive_rfm_snapshot(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
     )
 
 
+def derive_rfm_snapshot(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per-customer recency, frequency, monetary and main country from invoice lines.
+
+    Exact copies of a line count once, guest lines (no customer) are left out, and late
+    lines count like any other.
+    """
+    return customers_from_invoices(invoice_totals(lines), as_of)
+
+
 def quintile_cuts(df: DataFrame) -> DataFrame:
     """One row with the 20/40/60/80% cut points of recency, frequency and monetary.
 
