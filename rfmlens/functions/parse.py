@@ -9,10 +9,11 @@ Empty text, NULL, NaN, Infinity, thousands separators and any other text give NU
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware trim of leading and trailing white space.
-_TRIM_PATTERN = r"(?U)^\s+|\s+$"
-# Optional sign, digits with optional fraction or a bare fraction, optional exponent.
-_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Leading and trailing white space, as Java's \s (space, tab, line breaks, form feed).
+_TRIM_PATTERN = r"^\s+|\s+$"
+# Optional white space and sign, digits with optional fraction or a bare fraction, optional
+# exponent, optional white space.
+_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
@@ -26,12 +27,12 @@ def trimmed(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """The number written in ``text`` as a DOUBLE, or NULL when it does not parse.
 
-    A number too large for a DOUBLE (such as ``1e400``) does not parse either.
+    One pattern test and one cast (Spark's cast itself ignores surrounding white space);
+    a number too large for a DOUBLE (such as ``1e400``) does not parse either. The
+    expression stays small because the optimizer may inline it wherever it is used.
     """
-    t = trimmed(text)
-    value = t.try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(t.rlike(_NUMBER_PATTERN) & finite, value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_int(text: Column) -> Column:

@@ -67,8 +67,13 @@ def filter_customers(
 
 
 def default_view(df: DataFrame) -> DataFrame:
-    """All segments and countries, all four tiers: rows with a value tier."""
-    return filter_customers(df)
+    """All segments and countries, all four tiers: rows with a value tier.
+
+    The four tiers tile ``(-1, 999999]`` without gaps, so the test is written as that
+    range on spend, which keeps the pushed-down predicate small.
+    """
+    lo, hi = K.DASHBOARD_TIER_EDGES[0], K.DASHBOARD_TIER_EDGES[-1]
+    return df.filter((F.col("monetary") > lo) & (F.col("monetary") <= hi))
 
 
 def id_matches(pattern: str | None) -> Column:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
 from rfmlens import constants as K
 from rfmlens.functions import labels
@@ -21,7 +22,7 @@ from rfmlens.functions.rounding import MEASURE_DECIMAL, ratio_half_up, whole_rat
 BROADCAST_VIEWS_LIMIT = 100_000
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def regex_compiles(patterns: pd.Series) -> pd.Series:
     """True when a search pattern is a valid regular expression (NULL and empty are valid)."""
 
