@@ -11,7 +11,7 @@ task ever receives all lines of one customer.
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.functions import labels
@@ -47,19 +47,26 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """Invoice lines with exact copies counted once.
 
     The shuffle is keyed by (customer_id, invoice_no), which also serves the per-invoice
-    aggregation that follows, so deduplication costs no extra exchange. Hot customers are
-    spread over their many invoices.
+    aggregation and window that follow, so deduplication costs no extra exchange and hot
+    customers are spread over their many invoices. The free-text description, which can
+    run to thousands of characters, takes part in the comparison through its SHA-256
+    digest, which keeps shuffled rows narrow.
     """
-    return lines.repartition("customer_id", "invoice_no").dropDuplicates(list(LINE_COLUMNS))
+    narrowed = lines.withColumn("description", F.sha2(F.col("description"), 256))
+    return narrowed.repartition("customer_id", "invoice_no").dropDuplicates(list(LINE_COLUMNS))
 
 
 def invoice_partials(lines: DataFrame) -> DataFrame:
-    """Per (customer, invoice) of known customers: country, time and value of the lines."""
+    """Per (customer, invoice, country) of known customers: latest time and line value.
+
+    An invoice normally has one country; when its lines name several, it appears once per
+    country, which is how the main-country vote counts it. The text column is part of the
+    key rather than an aggregation buffer, so Spark keeps a hash aggregation.
+    """
     return (
         lines.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "invoice_no")
+        .groupBy("customer_id", "invoice_no", "country")
         .agg(
-            F.min("country").alias("country"),
             F.max("invoice_ts").alias("invoice_ts"),
             F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("amount"),
         )
@@ -67,22 +74,28 @@ def invoice_partials(lines: DataFrame) -> DataFrame:
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
-    """One row per (customer, invoice) of known customers, exact copies counted once."""
+    """Invoice partials of known customers, exact copies of a line counted once."""
     known = lines.filter(F.col("customer_id").isNotNull())
     return invoice_partials(distinct_lines(known))
 
 
-def customers_from_invoices(invoices: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Customer measures from one row per (customer, invoice).
+def customers_from_invoices(partials: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customer measures from invoice partials (one row per customer, invoice and country).
+
+    frequency counts distinct purchase invoices; recency is the days from the date of the
+    latest purchase to ``as_of`` (NULL without a purchase); monetary sums every line,
+    cancellations and adjustments included; country is the one on most of the customer's
+    distinct invoices (each partial row is one invoice's vote), ties to the smaller text.
 
-    frequency counts purchase invoices; recency is the days from the date of the latest
-    purchase to ``as_of`` (NULL without a purchase); monetary sums every invoice,
-    cancellations and adjustments included; country is the one on most invoices, ties to
-    the smaller text.
+    A window over each invoice's partial rows marks one row per invoice for the frequency;
+    when the partials are already clustered by (customer_id, invoice_no) it needs no
+    exchange. One aggregate per customer, combined map-side, yields every measure.
     """
+    per_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("country")
+    first_of_invoice = F.row_number().over(per_invoice) == 1
     purchase = is_purchase(F.col("invoice_no"))
-    customers = invoices.groupBy("customer_id").agg(
-        F.count_if(purchase).alias("frequency"),
+    customers = partials.withColumn("_first", first_of_invoice).groupBy("customer_id").agg(
+        F.count_if(F.col("_first") & purchase).alias("frequency"),
         F.max(F.when(purchase, F.col("invoice_ts"))).alias("last_purchase"),
         F.sum("amount").alias("amount"),
         F.mode("country", True).alias("country"),

@@ -14,20 +14,23 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer measures from the invoice log, written as a customer table."""
+    """Per-customer measures from the invoice log, written as a customer table.
+
+    Scoring and flagging read the written table twice (once for cut points or thresholds,
+    once for the rows), so the invoice log is scanned and shuffled only once.
+    """
     measures = derive.derive_rfm_snapshot(order_lines(spark, data_dir))
     return write_table(measures, fresh_output_dir(spark, "derive_rfm_snapshot"))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile ranks, group codes and segments of customers derived from the log."""
-    return derive.rfm_scores(derive.derive_rfm_snapshot(order_lines(spark, data_dir)))
+    return derive.rfm_scores(derive_rfm_snapshot(spark, data_dir))
 
 
 def ledger_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derived customers counted per anomaly flag, with shares."""
-    measures = derive.derive_rfm_snapshot(order_lines(spark, data_dir))
-    flagged = anomaly.with_anomaly_flag(measures)
+    flagged = anomaly.with_anomaly_flag(derive_rfm_snapshot(spark, data_dir))
     return reports.anomaly_summary(flagged)
 
 
@@ -45,5 +48,4 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored customers from the log, labelled and flagged like batch rows."""
-    scored = derive.rfm_scores(derive.derive_rfm_snapshot(order_lines(spark, data_dir)))
-    return label_batch(scored)
+    return label_batch(derive.rfm_scores(derive_rfm_snapshot(spark, data_dir)))

@@ -5,7 +5,6 @@ ledger_lines AS (
 ledger_invoices AS (
     SELECT
         customer_id, invoice_no,
-        min(country) AS country,
         max(invoice_ts) AS invoice_ts,
         sum(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(18,2))) AS amount,
         NOT starts_with(invoice_no, 'C') AS purchase
@@ -13,8 +12,8 @@ ledger_invoices AS (
     GROUP BY customer_id, invoice_no
 ),
 ledger_country_counts AS (
-    SELECT customer_id, country, count(*) AS invoices
-    FROM ledger_invoices GROUP BY customer_id, country
+    SELECT customer_id, country, count(DISTINCT invoice_no) AS invoices
+    FROM ledger_lines GROUP BY customer_id, country
 ),
 ledger_main_country AS (
     SELECT customer_id, country FROM (

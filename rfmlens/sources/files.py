@@ -2,7 +2,9 @@
 
 CSV is written RFC-4180 style: a header line, fields quoted when needed, quotes doubled,
 white space kept, and NULL written as an empty unquoted field while an empty text is
-written as ``""``, so a round trip gives back the same values and NULLs.
+written as ``""``. Spark's reader would turn both back into NULL, so quoted empty fields
+are read as a marker that no real text contains and mapped back to empty text, and a
+round trip gives back the same values and NULLs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -28,15 +29,26 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Stands for a quoted empty field while reading; NUL characters never occur in real text.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a CSV folder written by :func:`write_csv` with the given schema."""
-    return (
+    raw = (
         spark.read.options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
+    restored = {
+        field.name: F.when(F.col(field.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(field.name))
+        for field in schema.fields
+        if isinstance(field.dataType, StringType)
+    }
+    return raw.withColumns(restored) if restored else raw
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

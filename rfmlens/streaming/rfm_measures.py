@@ -34,13 +34,12 @@ CUSTOMER_LOG = "customers"
 
 
 def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Customer measures from invoice partials, several partials per invoice allowed."""
-    invoices = log.groupBy("customer_id", "invoice_no").agg(
-        F.min("country").alias("country"),
+    """Customer measures from logged partials; an invoice may have partials in many batches."""
+    partials = log.groupBy("customer_id", "invoice_no", "country").agg(
         F.max("invoice_ts").alias("invoice_ts"),
         F.sum("amount").alias("amount"),
     )
-    return customers_from_invoices(invoices, as_of)
+    return customers_from_invoices(partials, as_of)
 
 
 def _merge_batch(out_dir: str):
