@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.functions import labels
 from rfmlens.operators.anomaly import attach_row
+from rfmlens.operators.reports import cross_share
 
 # Date the derived recency is measured to.
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
@@ -219,3 +220,51 @@ def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataF
         "country",
         "segment",
     )
+
+
+def monthly_activity(lines: DataFrame) -> DataFrame:
+    """Per calendar month of purchase lines: buying customers, purchase invoices, revenue.
+
+    Exact copies count once; guest lines add revenue and invoices but no customer. The two
+    distinct counts come from one grouping-sets aggregate keyed by (month, customer) and
+    (month, invoice), so a busy month never gathers its customers in a single task.
+    """
+    purchases = distinct_lines(lines).filter(is_purchase(F.col("invoice_no")))
+    month = F.trunc(F.to_date("invoice_ts"), "month").alias("month")
+    amount = line_amount(F.col("quantity"), F.col("unit_price"))
+    keyed = purchases.select(month, "customer_id", "invoice_no", amount.alias("amount"))
+    sets = keyed.groupingSets(
+        [["month", "customer_id"], ["month", "invoice_no"]], "month", "customer_id", "invoice_no"
+    ).agg(F.grouping_id().alias("gid"), F.sum("amount").alias("amount"))
+    # grouping_id 1: per (month, customer); 2: per (month, invoice).
+    per_customer, per_invoice = F.col("gid") == 1, F.col("gid") == 2
+    return (
+        sets.groupBy("month")
+        .agg(
+            F.count_if(per_customer & F.col("customer_id").isNotNull()).alias("active_customers"),
+            F.count_if(per_invoice).alias("purchase_invoices"),
+            F.sum(F.when(per_invoice, F.col("amount"))).alias("revenue"),
+        )
+        .select(
+            "month",
+            "active_customers",
+            "purchase_invoices",
+            F.round("revenue", 2).cast("double").alias("revenue"),
+        )
+        .orderBy("month")
+    )
+
+
+def segment_agreement(exported: DataFrame, derived: DataFrame) -> DataFrame:
+    """Exported segment against the segment recomputed from transactions, per customer row.
+
+    ``exported`` holds customer-file rows (repeated rows count each time) and ``derived``
+    one scored row per customer; customers present in both are compared. share_of_exported
+    is the pair's percentage of its exported segment's matched rows (2 places).
+    """
+    pairs = exported.select("customer_id", F.col("segment").alias("exported_segment")).join(
+        derived.select("customer_id", F.col("segment").alias("derived_segment")), "customer_id"
+    )
+    return cross_share(pairs, "exported_segment", "derived_segment", "share_of_exported").orderBy(
+        F.col("exported_segment").asc_nulls_last(), "derived_segment"
+    )

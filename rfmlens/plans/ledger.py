@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmlens.operators import anomaly, derive, quality, reports
-from rfmlens.plans.batch import label_batch
+from rfmlens.operators import anomaly, clean, derive, quality, reports
+from rfmlens.plans.batch import BATCH_COLUMNS, label_batch
 from rfmlens.sources.files import write_table
 from rfmlens.sources.tables import fresh_output_dir, read_table
 
@@ -46,6 +46,23 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_distinct_customers(order_lines(spark, data_dir))
 
 
-def labelled_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored customers from the log, labelled and flagged like batch rows."""
-    return label_batch(derive.rfm_scores(derive_rfm_snapshot(spark, data_dir)))
+def ledger_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored from the log, labelled and flagged under the batch rules.
+
+    This is the batch report's labelled table rebuilt from fresh transactions instead of
+    an exported customer file, so every batch report can run on it.
+    """
+    labelled = label_batch(derive.rfm_scores(derive_rfm_snapshot(spark, data_dir)))
+    return labelled.select(*BATCH_COLUMNS)
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying customers, purchase invoices and revenue per calendar month."""
+    return derive.monthly_activity(order_lines(spark, data_dir))
+
+
+def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the customer file's segments compare with segments recomputed from the log."""
+    exported = clean.batch_rows(read_table(spark, data_dir, "rfm_snapshot"))
+    derived = derive.rfm_scores(derive_rfm_snapshot(spark, data_dir))
+    return derive.segment_agreement(exported, derived)

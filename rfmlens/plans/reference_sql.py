@@ -1,8 +1,8 @@
 """Reference SQL for the queries, in DuckDB's dialect, as an independent statement of results.
 
-Each query's SQL lives in ``<query>.sql`` beside this module. A first line
-``-- needs: <prelude>`` names a shared prelude (``batch_labelled.sql`` and so on), which is
-prepended as common table expressions together with the preludes it builds on. The SQL
+Each query's SQL lives in ``<query>.sql`` beside this module. A line
+``-- needs: <prelude>, ...`` names shared preludes (``batch_labelled.sql`` and so on), which
+are prepended as common table expressions together with the preludes they build on. The SQL
 reads the input tables as views named after them (``rfm_snapshot``, ``order_lines``, ...).
 """
 
@@ -17,6 +17,7 @@ PRELUDES = {
     "dashboard_rows": ("snapshot_parsed",),
     "dashboard_labelled": ("dashboard_rows",),
     "ledger_customers": (),
+    "ledger_scores": ("ledger_customers",),
 }
 
 
@@ -44,11 +45,19 @@ def _strip_comments(sql: str) -> str:
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     raw = _text(name)
-    needs = [line.split(":", 1)[1].strip() for line in raw.splitlines() if line.startswith("-- needs:")]
+    needs = [
+        item.strip()
+        for line in raw.splitlines()
+        if line.startswith("-- needs:")
+        for item in line.split(":", 1)[1].split(",")
+    ]
     body = _strip_comments(raw)
     if not needs:
         return body
-    ctes = ",\n".join(_strip_comments(_text(p)) for p in _closure(needs[0]))
+    order: list[str] = []
+    for prelude in needs:
+        order += [p for p in _closure(prelude) if p not in order]
+    ctes = ",\n".join(_strip_comments(_text(p)) for p in order)
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
     return f"WITH {ctes}{joiner}{body}"
 

@@ -30,8 +30,7 @@ def test_every_library_query_has_sql_or_is_open_ended():
         "describe_measures_approx",
     }
     names = set(reference_sql.query_names())
-    helpers = {"snapshot", "order_lines", "dashboard_table", "default_view", "batch_customers",
-               "labelled_ledger_customers"}
+    helpers = {"snapshot", "order_lines", "dashboard_table", "default_view", "batch_customers"}
     for module in MODULES:
         for attr, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or attr in helpers or attr.startswith("_"):
