@@ -20,6 +20,7 @@ from rfmlens.functions.rounding import (
     whole_ratio_half_up,
 )
 from rfmlens.operators.anomaly import attach_row
+from rfmlens.operators.quantiles import exact_quantiles
 from rfmlens.operators.topk import top_k
 
 DASHBOARD_COLUMNS = (
@@ -179,18 +180,23 @@ def _all_measures(spark: SparkSession) -> DataFrame:
 def describe_measures(view: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each measure.
 
-    Quartiles interpolate linearly between order statistics (``percentile``). Every
-    figure but the count is rounded half up to 2 places; an empty view gives counts of 0.
+    Quartiles interpolate linearly between order statistics and are exact, computed by
+    :func:`~rfmlens.operators.quantiles.exact_quantiles` in bounded memory. Every figure
+    but the count is rounded half up to 2 places; an empty view gives counts of 0.
     """
-    long = _measures_long(view)
-    stats = long.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("count"),
-        mean_half_up(F.col("value"), 2).alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
-        F.max("value").alias("max"),
-    )
+    value = F.col("_v")
+    stats = exact_quantiles(
+        _measures_long(view),
+        "measure",
+        "value",
+        [0.25, 0.5, 0.75],
+        extra=[
+            mean_half_up(value, 2).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        ],
+    ).select("measure", F.col("n").alias("count"), "mean", "std", "min", "max", F.col("quantiles").alias("q"))
     out = _all_measures(view.sparkSession).join(stats, "measure", "left")
     return out.select(
         "measure",

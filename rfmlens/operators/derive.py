@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.functions import labels
 from rfmlens.operators.anomaly import attach_row
+from rfmlens.operators.quantiles import exact_quantiles
 from rfmlens.operators.reports import cross_share
 
 # Date the derived recency is measured to.
@@ -124,17 +125,29 @@ def quintile_cuts(df: DataFrame) -> DataFrame:
     """One row with the 20/40/60/80% cut points of recency, frequency and monetary.
 
     A cut point at ``p`` is the smallest value with at least ``p`` of the rows at or below
-    it (``percentile_disc``).
+    it, computed exactly in bounded memory by
+    :func:`~rfmlens.operators.quantiles.exact_quantiles`.
     """
-    cuts = []
-    for measure in ("recency", "frequency", "monetary"):
-        for i, p in enumerate(QUINTILE_CUTS, start=1):
-            cuts.append(
-                F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {measure})").alias(
-                    f"_{measure}_cut{i}"
-                )
+    measures = ("recency", "frequency", "monetary")
+    long = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                    for m in measures
+                ]
             )
-    return df.agg(*cuts)
+        )
+    )
+    cuts = exact_quantiles(long, "measure", "value", QUINTILE_CUTS, "discrete")
+    wide = cuts.agg(
+        *[
+            F.max(F.when(F.col("measure") == m, F.col("quantiles")[i - 1])).alias(f"_{m}_cut{i}")
+            for m in measures
+            for i in range(1, len(QUINTILE_CUTS) + 1)
+        ]
+    )
+    return wide
 
 
 def score_rfm(df: DataFrame) -> DataFrame:
