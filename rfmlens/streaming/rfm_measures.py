@@ -11,6 +11,9 @@ Lines arrive in ``loaded_at`` order; an invoice's lines can be late relative to
 * Only customers touched by the batch are recomputed, from their entries in the log, and
   their new rows are appended to the output log under the same batch id (an upsert by
   version). The current table keeps each customer's row from its latest batch.
+* The log is also partitioned by a hash bucket of the customer, and the recompute joins it
+  to the touched customers on that bucket, so dynamic partition pruning reads only the
+  buckets the batch touched rather than the whole history.
 
 Invoice-level partials spread a hot customer over its many invoices, and per-customer
 aggregation is map-side combined, so no task gathers one customer's lines.
@@ -18,7 +21,7 @@ aggregation is map-side combined, so no task gathers one customer's lines.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +34,11 @@ from rfmlens.operators.derive import (
 
 INVOICE_LOG = "invoice_log"
 CUSTOMER_LOG = "customers"
+LOG_BUCKETS = 32
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(LOG_BUCKETS)).cast("int")
 
 
 def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -45,12 +53,16 @@ def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
 def _merge_batch(out_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partials = invoice_partials(batch)
+        partials = invoice_partials(batch).withColumn("bucket", _bucket())
         log_dir = os.path.join(out_dir, INVOICE_LOG)
-        partials.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+        partials.write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(log_dir, f"batch_id={batch_id}")
+        )
         log = spark.read.parquet(log_dir).filter(F.col("batch_id") <= batch_id)
-        changed = log.filter(F.col("batch_id") == batch_id).select("customer_id").distinct()
-        touched = log.join(changed, "customer_id", "left_semi")
+        changed = (
+            log.filter(F.col("batch_id") == batch_id).select("bucket", "customer_id").distinct()
+        )
+        touched = log.join(changed, ["bucket", "customer_id"], "left_semi")
         rows = customers_from_invoice_log(touched)
         rows.write.mode("overwrite").parquet(
             os.path.join(out_dir, CUSTOMER_LOG, f"batch_id={batch_id}")

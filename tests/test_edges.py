@@ -99,3 +99,14 @@ def test_loyalty_is_exact_text(spark):
     )
     got = [r[0] for r in segs.select(loyalty_pattern(F.col("segment"))).collect()]
     assert got == ["Lost", "Lost", "Lost", "Lost", "At Risk"]
+
+
+def test_prepare_gives_both_conventions(raw):
+    from rfmlens.plans.prepare import prepare
+
+    batch_rows = prepare(raw, "batch").collect()
+    board_rows = prepare(raw, "dashboard").collect()
+    assert len(batch_rows) == 15 and len(board_rows) == 14
+    assert set(prepare(raw).columns) >= set(prepare(raw, "dashboard").columns) - {"recency"}
+    with pytest.raises(ValueError):
+        prepare(raw, "pandas")
