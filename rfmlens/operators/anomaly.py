@@ -1,11 +1,12 @@
 """Anomaly detection: population thresholds, rule-based flags and the flag reports.
 
-Thresholds are one-row aggregates over the whole customer table, attached to every row by
-a broadcast join with that single row, so flags are computed in one distributed pass and
-never change when the table is filtered afterwards.
+Thresholds are one-row aggregates over the whole customer table. They enter the flag rule
+as one scalar subquery, which Spark runs once and reuses for every reference, so flags are
+computed in one distributed pass and never change when the table is filtered afterwards.
+When a query does not use the flag, the subquery is pruned with it and costs nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens import constants as K
@@ -56,29 +57,28 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.join(F.broadcast(one_row), how="left")
 
 
+def single_row(one_row: DataFrame, *names: str) -> Column:
+    """The columns of a one-row frame (a global aggregate) as one scalar-subquery struct."""
+    return one_row.select(F.struct(*names).alias("_row")).scalar()
+
+
 def with_anomaly_flag(df: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
     """Adds ``anomaly_flag``: the first true of the four ordered rules, else ``NORMAL``.
 
-    ``thresholds`` defaults to :func:`anomaly_thresholds` over ``df`` itself.
+    ``thresholds`` (one row with ``freq_threshold`` and ``low_spend_threshold``) defaults
+    to :func:`anomaly_thresholds` over ``df`` itself.
     """
     if thresholds is None:
         thresholds = anomaly_thresholds(df)
-    limits = thresholds.select(
-        F.col("freq_threshold").alias("_freq_threshold"),
-        F.col("low_spend_threshold").alias("_low_spend_threshold"),
-    )
+    limits = single_row(thresholds, "freq_threshold", "low_spend_threshold")
     flag = labels.anomaly_flag(
         F.col("recency"),
         F.col("frequency"),
         F.col("monetary"),
-        F.col("_freq_threshold"),
-        F.col("_low_spend_threshold"),
-    )
-    return (
-        attach_row(df, limits)
-        .withColumn("anomaly_flag", flag)
-        .drop("_freq_threshold", "_low_spend_threshold")
+        limits.getField("freq_threshold"),
+        limits.getField("low_spend_threshold"),
     )
+    return df.withColumn("anomaly_flag", flag)
 
 
 def flagged_customers(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from rfmlens.functions.rounding import (
     round_half_up,
     whole_ratio_half_up,
 )
-from rfmlens.operators.anomaly import attach_row
+from rfmlens.operators.anomaly import single_row
 from rfmlens.operators.quantiles import exact_quantiles
 from rfmlens.operators.topk import top_k
 
@@ -305,13 +305,14 @@ def histogram(view: DataFrame, column: str, cap: float, bins: int = K.HISTOGRAM_
     Only non-empty bins are returned.
     """
     kept = view.filter(F.col(column) < cap).select(F.col(column).cast(MEASURE_DECIMAL).alias("x"))
-    bounds = kept.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = F.col("hi") - F.col("lo")
-    scaled = (F.col("x") - F.col("lo")) * F.lit(bins).cast("decimal(4,0)")
+    bounds = single_row(kept.agg(F.min("x").alias("lo"), F.max("x").alias("hi")), "lo", "hi")
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    width = hi - lo
+    scaled = (F.col("x") - lo) * F.lit(bins).cast("decimal(4,0)")
     raw_bin = ((scaled - F.pmod(scaled, width)) / width).cast("long")
     bin_no = F.when(width == 0, F.lit(0)).otherwise(F.least(raw_bin, F.lit(bins - 1))).cast("int")
-    counted = attach_row(kept, bounds).groupBy(bin_no.alias("bin"), "lo", "hi").agg(
-        F.count(F.lit(1)).alias("customers")
+    counted = kept.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("customers")).select(
+        "bin", lo.alias("lo"), hi.alias("hi"), "customers"
     )
     step = (F.col("hi") - F.col("lo")) / bins
     return counted.select(

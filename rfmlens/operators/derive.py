@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.functions import labels
-from rfmlens.operators.anomaly import attach_row
+from rfmlens.operators.anomaly import single_row
 from rfmlens.operators.quantiles import exact_quantiles
 from rfmlens.operators.reports import cross_share
 
@@ -156,14 +156,16 @@ def score_rfm(df: DataFrame) -> DataFrame:
     ``rank_f`` and ``rank_m`` are 1 + the cut points the value is strictly above;
     ``rank_r`` is 1 + the recency cut points the value is at or below.
     """
-    names = {m: [F.col(f"_{m}_cut{i}") for i in range(1, 5)] for m in ("recency", "frequency", "monetary")}
-    scored = attach_row(df, quintile_cuts(df))
+    cuts_row = quintile_cuts(df)
+    cuts = single_row(cuts_row, *cuts_row.columns)
+    names = {
+        m: [cuts.getField(f"_{m}_cut{i}") for i in range(1, 5)]
+        for m in ("recency", "frequency", "monetary")
+    }
     r = labels.rank_at_or_below(F.col("recency"), names["recency"])
     f = labels.rank_above(F.col("frequency"), names["frequency"])
     m = labels.rank_above(F.col("monetary"), names["monetary"])
-    scored = scored.withColumns({"rank_r": r, "rank_f": f, "rank_m": m})
-    cut_columns = [c for c in scored.columns if c.startswith("_") and "_cut" in c]
-    return scored.drop(*cut_columns).withColumns(
+    return df.withColumns({"rank_r": r, "rank_f": f, "rank_m": m}).withColumns(
         {
             "group_rfm": labels.group_code(F.col("rank_r"), F.col("rank_f"), F.col("rank_m")),
             "segment": labels.rfm_segment(F.col("rank_r"), F.col("rank_f"), F.col("rank_m")),
@@ -202,7 +204,7 @@ def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataF
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.when(F.col("o_orderpriority") == "1-URGENT", cents)).alias("cents"),
     )
-    last_day = orders.agg(F.max(F.to_date("o_orderdate")).alias("_last_day"))
+    last_day = single_row(orders.agg(F.max(F.to_date("o_orderdate")).alias("day")), "day")
     countries = customer.select(
         F.col("c_custkey").alias("customer_id"), F.col("c_nationkey").alias("_nation")
     ).join(
@@ -210,13 +212,11 @@ def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataF
         "_nation",
         "left",
     )
-    base = attach_row(per_customer, last_day).join(
-        countries.select("customer_id", "country"), "customer_id", "left"
-    )
+    base = per_customer.join(countries.select("customer_id", "country"), "customer_id", "left")
     cents_total = F.coalesce(F.col("cents"), F.lit(0))
     measures = base.select(
         "customer_id",
-        F.datediff(F.col("_last_day"), F.col("last_order")).cast("int").alias("recency"),
+        F.datediff(last_day.getField("day"), F.col("last_order")).cast("int").alias("recency"),
         F.col("frequency").cast("int").alias("frequency"),
         ((cents_total - F.pmod(cents_total, F.lit(200))) / 200 / 100).alias("monetary"),
         "country",

@@ -35,8 +35,16 @@ def test_invoice_work_is_spread_over_invoices(spark, data_root):
     assert "SortAggregate" not in text
 
 
-def test_thresholds_are_a_broadcast_single_row(spark, data_root):
+def test_thresholds_are_one_reused_subquery(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    text = plan_text(batch.anomaly_flag(spark, data_dir))
-    assert "BroadcastNestedLoopJoin" in text and "BroadcastExchange" in text
-    assert "SortMergeJoin" not in text
+    flagged = batch.anomaly_flag(spark, data_dir)
+    flagged.collect()
+    final = plan_text(flagged).split("== Initial Plan ==")[0]
+    assert final.count("Subquery subquery") - final.count("ReusedSubquery") == 1
+    assert "Join" not in final
+
+
+def test_unused_flags_cost_no_extra_scan(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    text = plan_text(dashboard.top_countries(spark, data_dir))
+    assert text.count("FileScan") == 1 and "ubquery" not in text
