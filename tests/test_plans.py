@@ -40,7 +40,8 @@ def test_thresholds_are_one_reused_subquery(spark, data_root):
     flagged = batch.anomaly_flag(spark, data_dir)
     flagged.collect()
     final = plan_text(flagged).split("== Initial Plan ==")[0]
-    assert final.count("Subquery subquery") - final.count("ReusedSubquery") == 1
+    assert len(set(re.findall(r"Subquery subquery#(\d+)", final))) == 1
+    assert "ReusedSubquery" in final
     assert "Join" not in final
 
 
