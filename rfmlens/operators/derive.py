@@ -175,28 +175,16 @@ def score_rfm(df: DataFrame) -> DataFrame:
 
 def rfm_scores(measures: DataFrame) -> DataFrame:
     """Scores derived customers that bought at least once (frequency >= 1)."""
-    scored = score_rfm(measures.filter(F.col("frequency") >= 1))
-    return scored.select(
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        "rank_r",
-        "rank_f",
-        "rank_m",
-        "group_rfm",
-        "country",
-        "segment",
-    )
+    return scored_columns(score_rfm(measures.filter(F.col("frequency") >= 1)))
 
 
-def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
-    """A stand-in customer file from a generic orders / customer / nation schema.
+def orders_measures(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Stand-in customer measures from a generic orders / customer / nation schema.
 
     recency is the days from a customer's last order to the last order date overall;
     frequency counts orders; monetary is ``floor(cents / 200) / 100`` of the cents of the
     customer's ``1-URGENT`` orders, which brings spend into the range the report's tiers
-    and anomaly rules expect.
+    and anomaly rules expect; country is the nation reached through the customer.
     """
     cents = F.round(F.col("o_totalprice").cast("decimal(18,2)") * 100).cast("long")
     per_customer = orders.groupBy(F.col("o_custkey").alias("customer_id")).agg(
@@ -214,14 +202,18 @@ def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataF
     )
     base = per_customer.join(countries.select("customer_id", "country"), "customer_id", "left")
     cents_total = F.coalesce(F.col("cents"), F.lit(0))
-    measures = base.select(
+    return base.select(
         "customer_id",
         F.datediff(last_day.getField("day"), F.col("last_order")).cast("int").alias("recency"),
         F.col("frequency").cast("int").alias("frequency"),
         ((cents_total - F.pmod(cents_total, F.lit(200))) / 200 / 100).alias("monetary"),
         "country",
     )
-    return score_rfm(measures).select(
+
+
+def scored_columns(scored: DataFrame) -> DataFrame:
+    """The customer-file columns of a scored table, in file order."""
+    return scored.select(
         "customer_id",
         "recency",
         "frequency",
@@ -235,6 +227,11 @@ def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataF
     )
 
 
+def derive_rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """A scored stand-in customer file from a generic orders / customer / nation schema."""
+    return scored_columns(score_rfm(orders_measures(orders, customer, nation)))
+
+
 def monthly_activity(lines: DataFrame) -> DataFrame:
     """Per calendar month of purchase lines: buying customers, purchase invoices, revenue.
 

@@ -3,10 +3,11 @@
 Spark's exact ``percentile`` keeps a count for every distinct value of a group in one task.
 Here a Greenwald-Khanna sketch (``percentile_approx``) first brackets each wanted rank
 between two values whose ranks are guaranteed to lie below and above it (the sketch's rank
-error is at most ``n / accuracy``; the brackets leave five times that). One pass then
-counts the values below each bracket and keeps only the values inside it, and a window over
-those few rows picks the exact order statistic. Memory per task is bounded by the sketch
-and the bracket width, not by the number of distinct values.
+error is at most ``n / accuracy``; the brackets leave five times that). A second pass
+counts the values below each bracket and reduces the values inside it to (value, count)
+pairs, combined map-side, and a running sum over those few distinct values picks the exact
+order statistic. Memory per task is bounded by the sketch and the number of distinct values
+inside a bracket, not by the input's distinct values or by ties.
 """
 
 from collections.abc import Sequence
@@ -70,50 +71,71 @@ def exact_quantiles(
     lo = [F.col("_edges")[2 * i] for i in range(len(probs))]
     hi = [F.col("_edges")[2 * i + 1] for i in range(len(probs))]
 
-    # Per bracket: the count of values below it, and its nearest outside neighbours. The
-    # sketch ranks by ceil(q * n) while linear positions use (n - 1) * p, so on small inputs
-    # a wanted rank can sit one place outside the bracket; the neighbours cover that case.
-    below = with_edges.groupBy(key).agg(
-        *[F.count_if(F.col("_v") < lo[i]).alias(f"_below{i}") for i in range(len(probs))],
-        *[F.max(F.when(F.col("_v") < lo[i], F.col("_v"))).alias(f"_prev{i}") for i in range(len(probs))],
-        *[F.min(F.when(F.col("_v") > hi[i], F.col("_v"))).alias(f"_next{i}") for i in range(len(probs))],
+    # One pass tags every value, per wanted rank, as below, inside or above its bracket and
+    # aggregates map-side: below and above collapse to a count and the nearest value;
+    # inside values collapse to (value, count), so ties never pile up as separate rows.
+    zone_tags = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_t"),
+                F.when(F.col("_v") < lo[i], F.lit(-1))
+                .when(F.col("_v") > hi[i], F.lit(1))
+                .otherwise(F.lit(0))
+                .alias("_zone"),
+            )
+            for i in range(len(probs))
+        ]
+    )
+    tagged = with_edges.select(key, "_v", F.inline(zone_tags))
+    inside_value = F.when(F.col("_zone") == 0, F.col("_v"))
+    zones = tagged.groupBy(key, "_t", "_zone", inside_value.alias("_iv")).agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.max("_v").alias("_max"),
+        F.min("_v").alias("_min"),
     )
-    inside = F.array(
-        *[F.when((F.col("_v") >= lo[i]) & (F.col("_v") <= hi[i]), F.lit(i)) for i in range(len(probs))]
+    # The sketch ranks by ceil(q * n) while linear positions use (n - 1) * p, so on small
+    # inputs a wanted rank can sit one place outside its bracket; the nearest values below
+    # and above the bracket cover that case.
+    edges_of = zones.groupBy(key, "_t").agg(
+        F.sum(F.when(F.col("_zone") == -1, F.col("_c")).otherwise(0)).alias("_below"),
+        F.max(F.when(F.col("_zone") == -1, F.col("_max"))).alias("_prev"),
+        F.min(F.when(F.col("_zone") == 1, F.col("_min"))).alias("_next"),
     )
-    candidates = with_edges.select(
-        key, "_v", F.explode(F.filter(inside, lambda t: t.isNotNull())).alias("_t")
+    by_value = Window.partitionBy(key, "_t").orderBy("_iv").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    ranked = candidates.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(key, "_t").orderBy("_v")) - 1
+    inside = zones.filter(F.col("_zone") == 0).select(
+        key, "_t", F.col("_iv").alias("_v"), F.sum("_c").over(by_value).alias("_end"), "_c"
     )
 
-    targets = sketch.select(key, "_n").join(below, key).select(
+    targets = sketch.select(key, "_n").select(
         key,
-        "_n",
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(i).alias("_t"),
-                        (_wanted_ranks(F.col("_n"), p, method)[0] - F.col(f"_below{i}")).alias("_lo_at"),
-                        (_wanted_ranks(F.col("_n"), p, method)[1] - F.col(f"_below{i}")).alias("_hi_at"),
+                        _wanted_ranks(F.col("_n"), p, method)[0].alias("_r_lo"),
+                        _wanted_ranks(F.col("_n"), p, method)[1].alias("_r_hi"),
                         _wanted_ranks(F.col("_n"), p, method)[2].alias("_w"),
-                        F.col(f"_prev{i}").alias("_prev"),
-                        F.col(f"_next{i}").alias("_next"),
                     )
                     for i, p in enumerate(probs)
                 ]
             )
         ),
-    )
+    ).join(edges_of, [key, "_t"])
+    lo_at = F.col("_r_lo") - F.col("_below")
+    hi_at = F.col("_r_hi") - F.col("_below")
+
+    def covers(at: Column) -> Column:
+        return (at >= F.col("_end") - F.col("_c")) & (at < F.col("_end"))
+
     found = (
-        ranked.join(targets, [key, "_t"])
-        .filter((F.col("_rn") == F.col("_lo_at")) | (F.col("_rn") == F.col("_hi_at")))
-        .groupBy(key, "_t")
+        targets.join(inside, [key, "_t"], "left")
+        .groupBy(key, "_t", "_w", "_prev", "_next", lo_at.alias("_lo_at"), hi_at.alias("_hi_at"))
         .agg(
-            F.max(F.when(F.col("_rn") == F.col("_lo_at"), F.col("_v"))).alias("_in_lo"),
-            F.max(F.when(F.col("_rn") == F.col("_hi_at"), F.col("_v"))).alias("_in_hi"),
+            F.max(F.when(covers(lo_at), F.col("_v"))).alias("_in_lo"),
+            F.max(F.when(covers(hi_at), F.col("_v"))).alias("_in_hi"),
         )
     )
 
@@ -121,7 +143,7 @@ def exact_quantiles(
         outside = F.when(F.col(offset_col) < 0, F.col("_prev")).otherwise(F.col("_next"))
         return F.coalesce(F.col(inside_col), outside)
 
-    picked = targets.join(found, [key, "_t"], "left").select(
+    picked = found.select(
         key,
         "_t",
         resolve("_in_lo", "_lo_at").alias("_x_lo"),
