@@ -107,7 +107,7 @@ SNAPSHOT_COLUMNS = (
     "segment",
 )
 INDEX_COLUMN = "_c0"
-# Header names used by the original CSV export, mapped to ours.
+# Header names of the customer-file CSV export, mapped to ours.
 CSV_HEADER_NAMES = {
     "CustomerID": "customer_id",
     "Recency": "recency",

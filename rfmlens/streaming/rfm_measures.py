@@ -5,9 +5,9 @@ Lines arrive in ``loaded_at`` order; an invoice's lines can be late relative to
 
 * Exact copies share every column, ``loaded_at`` included, so Spark's streaming
   ``dropDuplicates`` under a ``loaded_at`` watermark removes them with bounded state.
-* Each micro-batch appends its per-invoice partial totals to an invoice log, in a folder
-  named by the batch id. A replayed batch overwrites its own folder, so a restart after a
-  failure neither loses nor double counts lines.
+* Each micro-batch appends its per-invoice partial totals to an invoice log as a new,
+  committed version (see :mod:`rfmlens.streaming.versioned`). Readers take one committed
+  attempt per batch, so a restart after a failure neither loses nor double counts lines.
 * Only customers touched by the batch are recomputed, from their entries in the log, and
   their new rows are appended to the output log under the same batch id (an upsert by
   version). The current table keeps each customer's row from its latest batch.
@@ -31,6 +31,7 @@ from rfmlens.operators.derive import (
     customers_from_invoices,
     invoice_partials,
 )
+from rfmlens.streaming.versioned import read_committed, write_batch
 
 INVOICE_LOG = "invoice_log"
 CUSTOMER_LOG = "customers"
@@ -55,18 +56,14 @@ def _merge_batch(out_dir: str):
         spark = batch.sparkSession
         partials = invoice_partials(batch).withColumn("bucket", _bucket())
         log_dir = os.path.join(out_dir, INVOICE_LOG)
-        partials.write.mode("overwrite").partitionBy("bucket").parquet(
-            os.path.join(log_dir, f"batch_id={batch_id}")
-        )
-        log = spark.read.parquet(log_dir).filter(F.col("batch_id") <= batch_id)
+        write_batch(partials, log_dir, batch_id, ["bucket"])
+        log = read_committed(spark, log_dir).filter(F.col("batch_id") <= batch_id)
         changed = (
             log.filter(F.col("batch_id") == batch_id).select("bucket", "customer_id").distinct()
         )
         touched = log.join(changed, ["bucket", "customer_id"], "left_semi")
         rows = customers_from_invoice_log(touched)
-        rows.write.mode("overwrite").parquet(
-            os.path.join(out_dir, CUSTOMER_LOG, f"batch_id={batch_id}")
-        )
+        write_batch(rows, os.path.join(out_dir, CUSTOMER_LOG), batch_id)
 
     return merge
 
@@ -100,7 +97,7 @@ def start_rfm_measures_stream(
 
 def read_rfm_measures(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current customer table: each customer's row from its latest batch."""
-    versions = spark.read.parquet(os.path.join(out_dir, CUSTOMER_LOG))
+    versions = read_committed(spark, os.path.join(out_dir, CUSTOMER_LOG))
     latest = versions.groupBy("customer_id").agg(
         F.max_by(
             F.struct("recency", "frequency", "monetary", "country"), F.col("batch_id")

@@ -2,8 +2,8 @@
 
 The count is a streaming aggregation whose state Spark keeps in the checkpoint, so a
 restart resumes without losing or double counting rows. After each micro-batch the whole
-(small) counts table is written under a folder named by the batch id; a replayed batch
-rewrites its own folder, and readers take the latest complete batch.
+(small) counts table is appended as a new committed version (see
+:mod:`rfmlens.streaming.versioned`), and readers take the latest committed batch.
 """
 
 import os
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rfmlens.operators.clean import valid_segment
+from rfmlens.streaming.versioned import read_committed, write_batch
 
 COUNTS = "segment_counts"
 
 
 def _write_counts(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, COUNTS, f"batch_id={batch_id}"))
+        write_batch(batch, os.path.join(out_dir, COUNTS), batch_id)
 
     return write
 
@@ -42,7 +43,7 @@ def start_segment_counts_stream(rows: DataFrame, out_dir: str, checkpoint_dir: s
 
 def read_segment_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts table as of the latest batch."""
-    versions = spark.read.parquet(os.path.join(out_dir, COUNTS))
+    versions = read_committed(spark, os.path.join(out_dir, COUNTS))
     latest = versions.agg(F.max("batch_id").alias("_latest"))
     return (
         versions.join(F.broadcast(latest), F.col("batch_id") == F.col("_latest"))

@@ -1,4 +1,7 @@
-"""Small customer files built in the tests, with every measure held as text."""
+"""Small customer files built in the tests, with every measure held as text.
+
+All rows built here are made up for the tests.
+"""
 
 SNAPSHOT_SCHEMA = (
     "_c0 bigint, customer_id bigint, recency string, frequency string, monetary string, "

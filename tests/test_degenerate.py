@@ -40,6 +40,7 @@ def test_empty_view_tables(spark):
 
 
 def test_measure_texts(spark):
+    # Deliberately malformed measure texts, made up for the test.
     raw = snapshot(
         spark,
         [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rfmlens.operators import anomaly, classify, clean
 from tests.snapshots import snapshot
 
+# Made-up boundary rows, labelled by hand from the rules.
 # id, recency, frequency, monetary, segment,
 # batch band, dashboard band, batch tier, dashboard tier, stage, flag
 EDGES = [

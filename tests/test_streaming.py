@@ -98,3 +98,15 @@ def test_segment_counts_of_made_up_rows(spark, scratch_dir):
     query.processAllAvailable()
     query.stop()
     assert sorted(map(tuple, read_segment_counts(spark, out).collect())) == [(" At Risk", 1), ("At Risk", 1)]
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    from rfmlens.streaming.rfm_measures import _merge_batch
+
+    lines = spark.createDataFrame(made_up_lines(), LINE_SCHEMA).dropDuplicates()
+    out = os.path.join(scratch_dir, "out")
+    merge = _merge_batch(out)
+    merge(lines, 0)
+    merge(lines, 0)  # the same micro-batch again, as after a failure before the checkpoint
+    want = derive_rfm_snapshot(spark.createDataFrame(made_up_lines(), LINE_SCHEMA))
+    assert as_bag(read_rfm_measures(spark, out).collect()) == as_bag(want.collect())
