@@ -54,13 +54,17 @@ def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
 def _merge_batch(out_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partials = invoice_partials(batch).withColumn("bucket", _bucket())
+        # One writer per bucket keeps the log at one file per bucket and batch.
+        partials = invoice_partials(batch).withColumn("bucket", _bucket()).repartition("bucket")
         log_dir = os.path.join(out_dir, INVOICE_LOG)
         write_batch(partials, log_dir, batch_id, ["bucket"])
         log = read_committed(spark, log_dir).filter(F.col("batch_id") <= batch_id)
         changed = (
             log.filter(F.col("batch_id") == batch_id).select("bucket", "customer_id").distinct()
         )
+        if changed.isEmpty():
+            # Batches that only advance the watermark touch no customer.
+            return
         touched = log.join(changed, ["bucket", "customer_id"], "left_semi")
         rows = customers_from_invoice_log(touched)
         write_batch(rows, os.path.join(out_dir, CUSTOMER_LOG), batch_id)
