@@ -48,15 +48,6 @@ def anomaly_thresholds(
     )
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Every row of ``df`` with the columns of the single-row frame ``one_row``.
-
-    ``one_row`` must be a global aggregate (exactly one row), so broadcasting it is safe at
-    any scale and the join is a map-side nested loop over one row.
-    """
-    return df.join(F.broadcast(one_row), how="left")
-
-
 def single_row(one_row: DataFrame, *names: str) -> Column:
     """The columns of a one-row frame (a global aggregate) as one scalar-subquery struct."""
     return one_row.select(F.struct(*names).alias("_row")).scalar()
@@ -115,15 +106,11 @@ def anomaly_report(df: DataFrame, k: int = 15) -> DataFrame:
     ]
     columns = ["customer_id", "frequency", "recency", "monetary", "country", "segment"]
     top = flagged.select(*columns, "anomaly_flag").orderBy(*order).limit(k)
-    total = flagged.agg(F.count(F.lit(1)).alias("flagged_total"))
-    return (
-        with_position(top, order)
-        .join(F.broadcast(total), how="inner")
-        .select(
-            "position",
-            *columns,
-            "anomaly_flag",
-            labels.anomaly_severity(F.col("anomaly_flag")).alias("severity"),
-            "flagged_total",
-        )
+    total = single_row(flagged.agg(F.count(F.lit(1)).alias("n")), "n").getField("n")
+    return with_position(top, order).select(
+        "position",
+        *columns,
+        "anomaly_flag",
+        labels.anomaly_severity(F.col("anomaly_flag")).alias("severity"),
+        total.alias("flagged_total"),
     )

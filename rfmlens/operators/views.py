@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType
 from rfmlens import constants as K
 from rfmlens.functions import labels
 from rfmlens.functions.rounding import MEASURE_DECIMAL, ratio_half_up, whole_ratio_half_up
+from rfmlens.operators.anomaly import single_row
 
 # Views tables larger than this are joined without a broadcast hint.
 BROADCAST_VIEWS_LIMIT = 100_000
@@ -103,7 +104,7 @@ def saved_view_coverage(labelled: DataFrame, views: DataFrame) -> DataFrame:
     ``total`` counts every labelled row (NULL tiers included). A search that is not a valid
     regular expression gives a NULL ``shown``.
     """
-    total = labelled.agg(F.count(F.lit(1)).alias("total"))
+    total = single_row(labelled.agg(F.count(F.lit(1)).alias("n")), "n").getField("n")
     rows = labelled.filter(F.col("value_tier").isNotNull()).select(
         F.col("customer_id").cast("string").alias("id_text"), "segment", "country", "value_tier"
     )
@@ -120,12 +121,11 @@ def saved_view_coverage(labelled: DataFrame, views: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return (
         checked.join(matched, "view_id", "left")
-        .join(F.broadcast(total), how="left")
         .select(
             "view_id",
             F.coalesce("faceted", zero).alias("faceted"),
             F.when(F.col("search_ok"), F.coalesce("shown", zero)).alias("shown"),
-            "total",
+            total.alias("total"),
         )
         .orderBy("view_id")
     )

@@ -44,10 +44,9 @@ def start_segment_counts_stream(rows: DataFrame, out_dir: str, checkpoint_dir: s
 def read_segment_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts table as of the latest batch."""
     versions = read_committed(spark, os.path.join(out_dir, COUNTS))
-    latest = versions.agg(F.max("batch_id").alias("_latest"))
-    return (
-        versions.join(F.broadcast(latest), F.col("batch_id") == F.col("_latest"))
-        .select("segment", "customer_count")
+    latest = versions.agg(F.max("batch_id").alias("b")).select(F.struct("b").alias("_r")).scalar()
+    return versions.filter(F.col("batch_id") == latest.getField("b")).select(
+        "segment", "customer_count"
     )
 
 
