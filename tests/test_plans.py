@@ -49,3 +49,20 @@ def test_unused_flags_cost_no_extra_scan(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     text = plan_text(dashboard.top_countries(spark, data_dir))
     assert text.count("FileScan") == 1 and "ubquery" not in text
+
+
+def test_no_cartesian_products(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    queries = [
+        batch.final_summary, batch.anomaly_report, batch.anomaly_by_country, batch.segment_distribution,
+        dashboard.kpi_summary, dashboard.describe_measures, dashboard.monetary_histogram,
+        dashboard.value_tier_share, dashboard.loyalty_funnel, dashboard.selection_coverage,
+        saved.saved_view_kpis, saved.saved_view_coverage, ledger.rfm_scores,
+    ]
+    for query in queries:
+        text = plan_text(query(spark, data_dir))
+        assert "CartesianProduct" not in text, query.__name__
+        for line in text.splitlines():
+            if "BroadcastNestedLoopJoin" in line:
+                # A join without a condition prints as "...NestedLoopJoin BuildRight, Inner".
+                assert re.search(r"NestedLoopJoin \w+, \w+, \S", line), (query.__name__, line)
