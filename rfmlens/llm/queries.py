@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import packing, simhash
+from rfmlens.llm import decontamination, packing, simhash
 from rfmlens.sources.tables import read_table
 
 
@@ -28,3 +28,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(sealed).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and which items it holds."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_contamination(docs, items)
+    n_hit = decontamination.hit_words()
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        decontamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"),
+    )

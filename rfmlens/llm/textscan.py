@@ -142,13 +142,9 @@ def grams(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
-def within_row(row_start: np.ndarray, k: int) -> np.ndarray:
-    """For every run of ``k`` consecutive words, whether it lies in one row."""
-    n = int(row_start[-1]) - k + 1
-    if n <= 0:
-        return np.zeros(0, bool)
-    crossing = np.zeros(n + k, np.int32)
-    inner = np.unique(row_start[(row_start > 0) & (row_start < row_start[-1])])
-    np.add.at(crossing, np.maximum(inner - k + 1, 0), 1)
-    np.add.at(crossing, np.minimum(inner, n), -1)
-    return np.cumsum(crossing)[:n] == 0
+def gram_at(hashes: np.ndarray, begin: np.ndarray, k: int) -> np.ndarray:
+    """``grams`` for the runs of ``k`` words that begin at the given places only."""
+    out = hashes[begin]
+    for i in range(1, k):
+        out = out * U64(BASE) + hashes[begin + i]
+    return mix(out)
