@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import decontamination, packing, simhash
+from rfmlens.llm import decontamination, packing, personal_data, quality_rules, simhash
 from rfmlens.sources.tables import read_table
 
 
@@ -43,3 +43,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         decontamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the certain spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def certain(kind: str):
+        return F.size(F.filter("_spans", lambda s: s["certain"] & (s["kind"] == kind))).cast("long")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(certain(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(joined(F.filter("_spans", lambda s: s["certain"])), 256).alias("base_sha256"),
+        joined(F.col("_spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
