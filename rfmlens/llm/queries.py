@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import decontamination, packing, personal_data, quality_rules, simhash
+from rfmlens.llm import cotraining, decontamination, language, packing, personal_data, quality_rules, simhash, toxicity
 from rfmlens.sources.tables import read_table
 
 
@@ -66,3 +66,34 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it passes the quality rules."""
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def _fold(parts: int):
+    """Which of ``parts`` equal groups a document belongs to, by the checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _fold(4) == 2
+    model = language.train_language_model(docs.filter(~held_out))
+    found = language.identify_language(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    model = toxicity.train_toxicity_model(docs, labels.filter(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, and whether it is good enough to keep."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = cotraining.score_quality(docs, cotraining.train_quality_model(docs, labels))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
