@@ -5,7 +5,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import cotraining, decontamination, language, packing, personal_data, quality_rules, simhash, toxicity
+from rfmlens.llm import (
+    cotraining,
+    decontamination,
+    html_text,
+    language,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash,
+    toxicity,
+)
 from rfmlens.sources.tables import read_table
 
 
@@ -97,3 +107,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = cotraining.score_quality(docs, cotraining.train_quality_model(docs, labels))
     return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
