@@ -65,8 +65,10 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
+    # Each row becomes 65, so even a small table is worth many tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     flips = F.transform(F.sequence(F.lit(0), F.lit(63)), _bit)
-    sent = prints.select(
+    sent = prints.repartition(tasks, "fingerprint").select(
         "fingerprint", F.explode(F.concat(F.array(F.lit(0).cast("long")), flips)).alias("flip")
     )
     met = (

@@ -7,6 +7,7 @@ a chunk met before is answered from memory. The memory holds a bounded number of
 
 import re
 import struct
+from functools import cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -38,8 +39,8 @@ class BoundedMemo:
 class TextEncoder:
     """Encodes UTF-8 texts to token ids, held as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, tokenizer_file: str, memo_size: int = 250_000) -> None:
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer: Tokenizer, memo_size: int = 200_000) -> None:
+        self.tokenizer = tokenizer
         self.tokenizer.encode_special_tokens = True
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.parts = re.compile(PARTS)
@@ -91,11 +92,11 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+@cache
+def _tokenizer(tokenizer_file: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file)
 
 
 def encoder(tokenizer_file: str) -> TextEncoder:
-    """This process's encoder for a tokenizer file, loaded once."""
-    if tokenizer_file not in _ENCODERS:
-        _ENCODERS[tokenizer_file] = TextEncoder(tokenizer_file)
-    return _ENCODERS[tokenizer_file]
+    """A fresh encoder for one task: its memory goes when the task ends, the tokenizer stays."""
+    return TextEncoder(_tokenizer(tokenizer_file))

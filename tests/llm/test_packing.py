@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from rfmlens.llm.packing import cut_documents, pack_pieces, plan_patterns
 from rfmlens.llm.queries import tokenizer_file
-from rfmlens.llm.tokens import TextEncoder
+from rfmlens.llm.tokens import TextEncoder, encoder
 from tests.llm.rows import documents, odd_rows, prose
 
 ODD_TEXTS = [
@@ -20,16 +20,16 @@ ODD_TEXTS = [
 def test_ids_equal_the_tokenizer():
     plain = Tokenizer.from_file(tokenizer_file())
     plain.encode_special_tokens = True
-    encoder = TextEncoder(tokenizer_file(), memo_size=4)
+    fresh = TextEncoder(Tokenizer.from_file(tokenizer_file()), memo_size=4)
     for text in ODD_TEXTS * 2 + [" ".join(ODD_TEXTS)]:
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
+        ids = np.frombuffer(fresh.encode(text.encode()), "<u4").tolist()
         assert ids == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_every_token_is_packed_once(spark):
     rows = odd_rows() + [(10 + i, " ".join(prose(i, 37 * i % 900 + 1))) for i in range(60)]
     packed = pack_pieces(cut_documents(documents(spark, rows), tokenizer_file())).collect()
-    encoder = TextEncoder(tokenizer_file())
+    encode = encoder(tokenizer_file())
     sequences, texts = defaultdict(list), defaultdict(list)
     for p in packed:
         ids = np.frombuffer(p.ids, "<u4").tolist()
@@ -43,7 +43,7 @@ def test_every_token_is_packed_once(spark):
             end += length
         assert end <= 4096
     for doc_id, text in set(rows):
-        want = np.frombuffer(encoder.encode((text or "").encode()), "<u4").tolist() + [2]
+        want = np.frombuffer(encode.encode((text or "").encode()), "<u4").tolist() + [2]
         copies = rows.count((doc_id, text))
         got = sorted(texts[doc_id, len(want)])[::copies]
         assert [i for _, ids in got for i in ids] == want
