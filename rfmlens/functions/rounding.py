@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Measures enter exact sums as decimals with 8 fractional digits and up to 14 integer digits.
+# A double beyond that has no exact pence to lose, so means over such values use doubles.
 MEASURE_DECIMAL = "decimal(22,8)"
 
 
@@ -51,8 +52,13 @@ def exact_sum(measure: Column) -> Column:
 
 
 def mean_half_up(measure: Column, places: int) -> Column:
-    """Aggregate: exact mean of the non-NULL values, rounded half up; NULL without values."""
-    return ratio_half_up(exact_sum(measure), F.count(measure), places)
+    """Aggregate: mean of the non-NULL values, rounded half up; NULL without values.
+
+    The mean is exact unless some value is too large for ``MEASURE_DECIMAL``.
+    """
+    exact = measure.try_cast(MEASURE_DECIMAL)
+    exact_mean = ratio_half_up(F.sum(exact), F.count(exact), places)
+    return F.when(F.count(exact) == F.count(measure), exact_mean).otherwise(F.round(F.avg(measure), places))
 
 
 def round_half_up(value: Column, places: int) -> Column:

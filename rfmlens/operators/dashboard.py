@@ -304,7 +304,11 @@ def histogram(view: DataFrame, column: str, cap: float, bins: int = K.HISTOGRAM_
     ``least(floor((x - lo) * bins / (hi - lo)), bins - 1)``, or 0 when ``hi = lo``.
     Only non-empty bins are returned.
     """
-    kept = view.filter(F.col(column) < cap).select(F.col(column).cast(MEASURE_DECIMAL).alias("x"))
+    kept = view.filter(F.col(column) < cap).select(
+        F.col(column).try_cast(MEASURE_DECIMAL).alias("x"), F.col(column).cast("double").alias("d")
+    )
+    if not kept.filter("x IS NULL").isEmpty():
+        kept = kept.select(F.col("d").alias("x"))
     bounds = single_row(kept.agg(F.min("x").alias("lo"), F.max("x").alias("hi")), "lo", "hi")
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = hi - lo

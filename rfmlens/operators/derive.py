@@ -107,7 +107,7 @@ def customers_from_invoices(partials: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
         "customer_id",
         recency.cast("int").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
-        F.round(F.col("amount"), 2).cast("double").alias("monetary"),
+        F.coalesce(F.round(F.col("amount"), 2).cast("double"), F.lit(0.0)).alias("monetary"),
         "country",
     )
 
@@ -185,9 +185,11 @@ def orders_measures(orders: DataFrame, customer: DataFrame, nation: DataFrame) -
     frequency counts orders; monetary is ``floor(cents / 200) / 100`` of the cents of the
     customer's ``1-URGENT`` orders, which brings spend into the range the report's tiers
     and anomaly rules expect; country is the nation reached through the customer.
+    Orders without a customer set the last order date like any other but make no customer.
     """
     cents = F.round(F.col("o_totalprice").cast("decimal(18,2)") * 100).cast("long")
-    per_customer = orders.groupBy(F.col("o_custkey").alias("customer_id")).agg(
+    known = orders.filter(F.col("o_custkey").isNotNull())
+    per_customer = known.groupBy(F.col("o_custkey").alias("customer_id")).agg(
         F.max(F.to_date("o_orderdate")).alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.when(F.col("o_orderpriority") == "1-URGENT", cents)).alias("cents"),

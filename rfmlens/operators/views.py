@@ -6,13 +6,8 @@ touches those groups only; the ID search, which depends on each customer ID, is
 per row against the small views table.
 """
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 from rfmlens import constants as K
 from rfmlens.functions import labels
@@ -23,20 +18,10 @@ from rfmlens.operators.anomaly import single_row
 BROADCAST_VIEWS_LIMIT = 100_000
 
 
-@pandas_udf(BooleanType())
-def regex_compiles(patterns: pd.Series) -> pd.Series:
-    """True when a search pattern is a valid regular expression (NULL and empty are valid)."""
-
-    def ok(p):
-        if p is None or p == "":
-            return True
-        try:
-            re.compile(p)
-        except re.error:
-            return False
-        return True
-
-    return patterns.map(ok).astype(bool)
+def regex_compiles(pattern: Column) -> Column:
+    """True when a search pattern is valid for Spark's own matcher (NULL and empty are valid)."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNull() | (pattern == ""), True).otherwise(compiled.isNotNull())
 
 
 def _in_list(values: Column, value: Column) -> Column:

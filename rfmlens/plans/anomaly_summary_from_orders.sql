@@ -10,6 +10,7 @@ scored_input AS (
     FROM orders o
     LEFT JOIN customer c ON c.c_custkey = o.o_custkey
     LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey
+    WHERE o.o_custkey IS NOT NULL
     GROUP BY o.o_custkey, n.n_name),
 n_rows AS (SELECT count(*) AS n FROM scored_input),
 recency_cdf AS (SELECT recency AS v, count(*) OVER (ORDER BY recency RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le FROM scored_input),

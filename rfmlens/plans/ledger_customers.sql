@@ -27,7 +27,7 @@ ledger_customers AS (
         i.customer_id,
         CAST(date_diff('day', CAST(max(CASE WHEN purchase THEN invoice_ts END) AS DATE), DATE '2027-01-01') AS INTEGER) AS recency,
         CAST(count(*) FILTER (WHERE purchase) AS BIGINT) AS frequency,
-        CAST(round(sum(amount), 2) AS DOUBLE) AS monetary,
+        coalesce(CAST(round(sum(amount), 2) AS DOUBLE), 0) AS monetary,
         c.country
     FROM ledger_invoices i JOIN ledger_main_country c USING (customer_id)
     GROUP BY i.customer_id, c.country

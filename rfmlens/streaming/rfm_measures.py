@@ -3,8 +3,9 @@
 Lines arrive in ``loaded_at`` order; an invoice's lines can be late relative to its
 ``invoice_ts`` and single lines can arrive twice as exact copies.
 
-* Exact copies share every column, ``loaded_at`` included, so Spark's streaming
-  ``dropDuplicates`` under a ``loaded_at`` watermark removes them with bounded state.
+* Exact copies share every column, ``loaded_at`` included. Streaming ``dropDuplicates`` on a
+  digest of the line removes them. There is no watermark: a line counts however late it is, and
+  the state keeps 32 bytes per line.
 * Each micro-batch appends its per-invoice partial totals to an invoice log as a new,
   committed version (see :mod:`rfmlens.streaming.versioned`). Readers take one committed
   attempt per batch, so a restart after a failure neither loses nor double counts lines.
@@ -58,13 +59,10 @@ def _merge_batch(out_dir: str):
         partials = invoice_partials(batch).withColumn("bucket", _bucket()).repartition("bucket")
         log_dir = os.path.join(out_dir, INVOICE_LOG)
         write_batch(partials, log_dir, batch_id, ["bucket"])
-        log = read_committed(spark, log_dir).filter(F.col("batch_id") <= batch_id)
+        log = read_committed(spark, log_dir, partials.schema).filter(F.col("batch_id") <= batch_id)
         changed = (
             log.filter(F.col("batch_id") == batch_id).select("bucket", "customer_id").distinct()
         )
-        if changed.isEmpty():
-            # Batches that only advance the watermark touch no customer.
-            return
         touched = log.join(changed, ["bucket", "customer_id"], "left_semi")
         rows = customers_from_invoice_log(touched)
         write_batch(rows, os.path.join(out_dir, CUSTOMER_LOG), batch_id)
@@ -76,21 +74,14 @@ def start_rfm_measures_stream(
     lines: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    dedup_delay: str = "7 days",
 ) -> StreamingQuery:
     """Starts the stream that keeps customer measures under ``out_dir`` current.
 
-    ``lines`` is a streaming DataFrame of invoice lines. ``dedup_delay`` bounds how far out
-    of ``loaded_at`` order the feed may run. Restarting with the same ``checkpoint_dir``
+    ``lines`` is a streaming DataFrame of invoice lines, in any order. Restarting with the same ``checkpoint_dir``
     resumes where the stream stopped.
     """
-    # Watermarks need a TIMESTAMP; the arrival time orders rows exactly like loaded_at.
-    arrived = lines.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-    unique = (
-        arrived.withWatermark("_arrived", dedup_delay)
-        .dropDuplicates([*LINE_COLUMNS, "_arrived"])
-        .drop("_arrived")
-    )
+    line = F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256))
+    unique = lines.withColumn("_line", line).dropDuplicates(["_line"]).drop("_line")
     writer = (
         unique.writeStream.foreachBatch(_merge_batch(out_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -115,8 +106,7 @@ def line_stream(
 ) -> DataFrame:
     """Invoice lines read as a stream from Parquet files arriving in ``source_dir``.
 
-    By default each micro-batch takes every file that has arrived; a limit per trigger
-    must keep the files of one batch within ``dedup_delay`` of each other in ``loaded_at``.
+    By default each micro-batch takes every file that has arrived.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DATA = "data"
 COMMITS = "commits"
@@ -27,9 +28,15 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: Sequ
     commit.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, COMMITS))
 
 
-def read_committed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows of every committed batch, one attempt per batch, with its ``batch_id``."""
-    data = spark.read.parquet(os.path.join(table_dir, DATA))
+def read_committed(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of every committed batch, one attempt per batch, with its ``batch_id``.
+
+    With the rows' ``schema``, batches that wrote no rows, and so no files, read as empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema]).add("batch_id", "long").add("attempt", "string"))
+    data = reader.parquet(os.path.join(table_dir, DATA))
     chosen = (
         spark.read.parquet(os.path.join(table_dir, COMMITS))
         .groupBy("batch_id")
