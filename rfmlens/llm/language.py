@@ -88,6 +88,12 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(held[-1]), held[:-1]
 
 
+def _sparse(counts: np.ndarray) -> np.ndarray:
+    """The features that occur and their counts, as two rows of 16-bit numbers."""
+    at = np.flatnonzero(counts)
+    return np.stack([at, np.minimum(counts[at], 65535)]).astype("<u2")
+
+
 def _sample(docs: DataFrame) -> tuple[list[str], list[np.ndarray]]:
     """Languages and n-gram counts of a bounded sample, even across languages."""
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
@@ -100,12 +106,12 @@ def _sample(docs: DataFrame) -> tuple[list[str], list[np.ndarray]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_counts(t) for b in text_blocks(batch.column("text")) for t in b.texts()]
-            packed = [None if c is None else np.minimum(c, 65535).astype("<u2").tobytes() for c in found]
+            packed = [None if c is None else _sparse(c).tobytes() for c in found]
             yield pa.record_batch([batch.column("lang"), pa.array(packed, pa.binary())], ["lang", "counts"])
 
     table = chosen.select("lang", "text").mapInArrow(scan, "lang string, counts binary").filter("counts IS NOT NULL")
     rows = table.toArrow()
-    return rows.column("lang").to_pylist(), [np.frombuffer(c, "<u2") for c in rows.column("counts").to_pylist()]
+    return rows.column("lang").to_pylist(), [np.frombuffer(c, "<u2").reshape(2, -1) for c in rows.column("counts").to_pylist()]
 
 
 def train_language_model(docs: DataFrame) -> Model | None:
@@ -124,21 +130,22 @@ def train_language_model(docs: DataFrame) -> Model | None:
     of = np.array([languages.index(x) for x in labels])
     order = np.random.default_rng(7).permutation(len(of))
     held, used = order[: len(of) // 5], order[len(of) // 5 :]
-    weights, bias = _follow_leader([_length_one(counts[i] * idf) for i in used], of[used], len(languages))
-    logits = np.array([weights @ _length_one(counts[i] * idf) + bias for i in (held if len(held) else used)])
-    truth = of[held if len(held) else used]
+    rows = [(at.astype(np.int64), _length_one(n * idf[at])) for at, n in counts]
+    weights, bias = _follow_leader([rows[i] for i in used], of[used], len(languages))
+    judged = held if len(held) else used
+    logits = np.array([weights[:, at] @ x + bias for at, x in (rows[i] for i in judged)])
+    truth = of[judged]
     temperatures = np.geomspace(0.05, 10, 60)
     losses = [-np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in temperatures]
     return Model(languages, weights, bias, float(temperatures[int(np.argmin(losses))]), idf)
 
 
-def _follow_leader(rows: list[np.ndarray], of: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _follow_leader(rows: list[tuple[np.ndarray, np.ndarray]], of: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     z, squares = np.zeros((k, BUCKETS + 1)), np.zeros((k, BUCKETS + 1))
     order = np.random.default_rng(11)
     for _ in range(EPOCHS):
         for i in order.permutation(len(rows)):
-            at = np.append(np.flatnonzero(rows[i]), BUCKETS)
-            x = np.append(rows[i][at[:-1]], 1.0)
+            at, x = np.append(rows[i][0], BUCKETS), np.append(rows[i][1], 1.0)
             w = _leader(z[:, at], squares[:, at])
             error = _softmax(w @ x)
             error[of[i]] -= 1
