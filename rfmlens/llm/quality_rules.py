@@ -29,6 +29,8 @@ CUTOFF = 60.0
 FLOORS = (0.45, 0.03, 0.1, 0.15)
 #: Small groups lean on the floors, as if so many documents more had just that spread.
 PRIOR_ROWS = 20
+#: Parts into which every group's rows are dealt when they are joined to the group's estimates.
+PARTS = 64
 
 
 def _counts(docs: DataFrame) -> DataFrame:
@@ -104,9 +106,15 @@ def _moments(rows: DataFrame) -> DataFrame:
     return out.select("_group", *(f"m{i}" for i in range(D)), *(f"l{i}{j}" for i, j in pairs))
 
 
+def _with_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``rows`` with their group's row of ``estimates``, repeated per part so that no task gets a whole group."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part")
+    return rows.join(estimates.select("*", parts), ["_group", "_part"])
+
+
 def _distance(rows: DataFrame, centres: DataFrame) -> DataFrame:
     """``rows`` with distance, the squared Mahalanobis distance from their group's centre."""
-    out = rows.join(centres, "_group")
+    out = _with_estimates(rows, centres)
     for i in range(D):
         z = F.col(f"x{i}") - F.col(f"m{i}")
         for j in range(i):
@@ -121,7 +129,7 @@ def _support(near: DataFrame) -> DataFrame:
 
 
 def outlier_distance(rows: DataFrame) -> DataFrame:
-    """``rows`` (_group, x0, x1, ...) with distance from a minimum-covariance-determinant fit.
+    """``rows`` (_group, _part, x0, x1, ...) with distance from a minimum-covariance-determinant fit.
 
     Starts from medians, then repeats: take the nearest ``SUPPORT`` of each group and estimate
     centre and covariance from those alone. Each repeat lowers the covariance determinant, so
@@ -133,11 +141,11 @@ def outlier_distance(rows: DataFrame) -> DataFrame:
     centre = written(centre.select("*", *flat), "centres")
     for _ in range(STEPS):
         near = _distance(rows, centre)
-        inner = near.join(_support(near), "_group").filter("distance <= reach")
+        inner = _with_estimates(near, _support(near)).filter("distance <= reach")
         centre = written(_moments(inner), "centres")
     near = _distance(rows, centre)
     scale = F.greatest(F.col("reach") / SUPPORT_DISTANCE, F.lit(1.0))
-    return near.join(_support(near), "_group").withColumn("distance", F.col("distance") / scale)
+    return _with_estimates(near, _support(near)).withColumn("distance", F.col("distance") / scale)
 
 
 def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -151,7 +159,8 @@ def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Data
     columns = list(dict.fromkeys([*carry, "text", "lang", "source"]))
     counted = _counts(docs.select(*columns))
     group = F.concat_ws("\x01", *(F.coalesce(docs[c].cast("string"), F.lit("\x02")) for c in ("lang", "source")))
-    counted = counted.select(*carry, group.alias("_group"), F.size("_lines").alias("_n_lines"), *(f"_{c}" for c in COUNTS))
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int").alias("_part")
+    counted = counted.select(*carry, group.alias("_group"), part, F.size("_lines").alias("_n_lines"), *(f"_{c}" for c in COUNTS))
     counted = written(counted, "quality")
     words, repeated = F.col("_n_words"), F.col("_n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
