@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rfmlens import constants as K
 from rfmlens.functions.parse import parse_double, parse_int, trimmed
+from rfmlens.operators.topk import top_k
 
 MEASURES = ("recency", "frequency", "monetary")
 RANKS = ("rank_r", "rank_f", "rank_m")
@@ -167,3 +168,13 @@ def duplicate_customer_ids(snapshot: DataFrame) -> DataFrame:
             (F.col("distinct_rows") == 1).alias("exact_copies_only"),
         )
     )
+
+
+def preview_raw_customers(snapshot: DataFrame, columns: Sequence[str] | None = None, k: int = 5) -> DataFrame:
+    """The first ``k`` rows of the uncleaned customer file, in ``columns`` (all but the index).
+
+    Rows are ordered by the export's index, then by the other columns, NULLs last.
+    """
+    order = [F.col(c).asc_nulls_last() for c in (K.INDEX_COLUMN, *drop_index_column(snapshot).columns)]
+    shown = columns or drop_index_column(snapshot).columns
+    return top_k(snapshot, order, k).select("position", *shown).orderBy("position")

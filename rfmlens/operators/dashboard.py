@@ -15,7 +15,6 @@ from rfmlens.functions.rounding import (
     MEASURE_DECIMAL,
     mean_half_up,
     percent_half_up,
-    ratio_half_up,
     round_half_up,
     whole_ratio_half_up,
 )
@@ -94,7 +93,7 @@ def _headline(extra: Sequence[Column] = ()) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("customers"),
         *extra,
-        F.sum(F.col("monetary").cast(MEASURE_DECIMAL)).alias("_spend"),
+        mean_half_up(F.col("monetary"), 2).alias("avg_spend"),
         F.count_if(F.col("segment") == K.LOYAL_SEGMENT).alias("loyal"),
         F.count_if(F.col("segment").isin(list(K.AT_RISK_SEGMENTS))).alias("at_risk"),
         F.count_if(flagged).alias("_flagged"),
@@ -106,7 +105,7 @@ def _finish_headline(agg: DataFrame, keys: Sequence[str], with_countries: bool)
         *keys,
         "customers",
         *(["countries"] if with_countries else []),
-        ratio_half_up(F.col("_spend"), F.col("customers"), 2).alias("avg_spend"),
+        "avg_spend",
         "loyal",
         "at_risk",
         whole_ratio_half_up(F.col("_flagged") * 100, F.col("customers")).alias(

@@ -35,34 +35,33 @@ def _row_checks() -> list[tuple[str, F.Column]]:
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Every failing line with its reason: one output row per (line, failed check).
+    """Failing lines with their reason and ``lines``, how many lines the row stands for.
 
-    Exact copies are found by grouping on all columns (partial aggregation first); each
-    copy after the first becomes one ``duplicate_copy`` row.
+    Exact copies of a line make one ``duplicate_copy`` row with the number of copies after the
+    first. They are found by ``description_digest`` (SHA-256), so long texts are not shuffled;
+    such a row has the digest but no description.
     """
+    lines = lines.select(*LINE_COLUMNS, F.sha2("description", 256).alias("description_digest"))
+    by_digest = [c for c in lines.columns if c != "description"]
     checks = _row_checks()
     reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     per_row = lines.select(
-        *LINE_COLUMNS,
+        *lines.columns,
+        F.lit(1).cast("long").alias("lines"),
         F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
     )
     copies = (
-        lines.groupBy(*LINE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1)
-        .select(
-            *LINE_COLUMNS,
-            F.explode(F.array_repeat(F.lit("duplicate_copy"), (F.col("_copies") - 1).cast("int"))).alias(
-                "reason"
-            ),
-        )
+        lines.groupBy(*by_digest)
+        .agg((F.count(F.lit(1)) - 1).alias("lines"))
+        .filter(F.col("lines") > 0)
+        .withColumn("reason", F.lit("duplicate_copy"))
     )
-    return per_row.unionByName(copies)
+    return per_row.unionByName(copies, allowMissingColumns=True)
 
 
 def line_check_counts(quarantined: DataFrame) -> DataFrame:
     """Lines per check, all eight checks listed, 0 where none fails."""
-    counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    counts = quarantined.groupBy("reason").agg(F.sum("lines").alias("lines"))
     names = quarantined.sparkSession.createDataFrame(
         [(i, name) for i, name in enumerate(LINE_CHECKS)], "position int, reason string"
     )

@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rfmlens.operators.anomaly import single_row
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -51,7 +53,8 @@ def exact_quantiles(
 
     ``linear`` interpolates between neighbouring order statistics at ``h = (n - 1) p``;
     ``discrete`` returns the smallest value with at least ``p`` of the values at or below it.
-    ``extra`` aggregates over the value column (named ``_v``) ride along in the first pass
+    There must be few keys: their brackets reach the rows as one scalar subquery, so the rows
+    themselves are never shuffled by key. ``extra`` aggregates over the value column (named ``_v``) ride along in the first pass
     and are returned as further columns.
     """
     margin = 5.0 / accuracy
@@ -67,7 +70,9 @@ def exact_quantiles(
         *extra,
     )
     extra_names = [c for c in sketch.columns if c not in (key, "_n", "_edges")]
-    with_edges = rows.join(sketch.select(key, "_n", "_edges"), key)
+    brackets = F.map_from_entries(F.collect_list(F.struct(key, "_edges")))
+    edges_of_key = single_row(sketch.filter(F.col(key).isNotNull()).agg(brackets.alias("by_key")), "by_key")
+    with_edges = rows.withColumn("_edges", edges_of_key.getField("by_key")[F.col(key)])
     lo = [F.col("_edges")[2 * i] for i in range(len(probs))]
     hi = [F.col("_edges")[2 * i + 1] for i in range(len(probs))]
 

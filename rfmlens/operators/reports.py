@@ -4,14 +4,18 @@ Every report is a hash aggregate with partial (map-side) and final phases. Share
 total are computed over the already aggregated rows, never over customer rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from rfmlens import constants as K
 from rfmlens.functions import labels
 from rfmlens.functions.rounding import exact_sum, mean_half_up, percent_half_up, ratio_half_up
 from rfmlens.operators.topk import top_k
 
+ONE_ROW_REPORTS = ("anomaly_thresholds", "anomaly_rate", "final_summary")
 
 def _share_of_all(counts: DataFrame, count_col: str, places: int = 2) -> Column:
     """Percentage of each aggregated row's count in the sum over all aggregated rows."""
@@ -211,3 +215,30 @@ def final_summary(df: DataFrame) -> DataFrame:
         "anomaly_count",
         percent_half_up(F.col("anomaly_count"), F.col("customers"), 1).alias("anomaly_rate"),
     )
+
+
+def report_cells(by_name: dict[str, DataFrame]) -> DataFrame:
+    """Reports as one table (report, item, field, number, text), one row per cell outside the key.
+
+    ``item`` is the row's key (its first column) as text, empty for reports of one row.
+    Numbers go to ``number``; texts and customer IDs go to ``text``.
+    """
+
+    def cell(field: StructField) -> Column:
+        is_number = isinstance(field.dataType, NumericType) and field.name != "customer_id"
+        value, none = F.col(field.name), F.lit(None)
+        return F.struct(
+            F.lit(field.name).alias("field"),
+            (value if is_number else none).cast("double").alias("number"),
+            (none if is_number else value).cast("string").alias("text"),
+        )
+
+    cells = []
+    for name, report in by_name.items():
+        fields = [*report.schema]
+        item = F.lit("")
+        if name not in ONE_ROW_REPORTS:
+            item = F.col(fields.pop(0).name).cast("string")
+        values = F.inline(F.array(*map(cell, fields)))
+        cells.append(report.select(F.lit(name).alias("report"), item.alias("item"), values))
+    return reduce(DataFrame.unionByName, cells)

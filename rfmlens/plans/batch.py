@@ -1,10 +1,11 @@
 """The batch report: clean and type the customer file, label and flag every customer, report.
 
 Each query function takes a session and the folder holding the input tables and returns a
-lazy DataFrame. ``batch_activity_report`` builds the labelled table once and every printed
-report from it; run ``python -m rfmlens.plans.batch <data_dir>`` to print them all.
+lazy DataFrame. ``batch_activity_report`` stores the labelled table once and writes every
+report from it; run ``python -m rfmlens.plans.batch <data_dir> [<out_dir>]`` to print them all.
 """
 
+import os
 import sys
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators import anomaly, classify, clean, reports
-from rfmlens.sources.tables import read_table
+from rfmlens.sources.files import write_table
+from rfmlens.sources.tables import fresh_output_dir, read_table
 
 BATCH_COLUMNS = (
     "customer_id",
@@ -54,19 +56,15 @@ def batch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class BatchReport:
-    """The labelled customers and every report the batch job prints, by name."""
+    """The stored labelled customers and every stored report of the batch job, by name."""
 
     customers: DataFrame
     reports: dict[str, DataFrame]
 
 
-def build_batch_report(raw: DataFrame) -> BatchReport:
-    """All batch reports over one customer file, sharing one labelled table."""
-    rows = clean.batch_rows(raw)
-    labelled = label_batch(rows)
-    thresholds = anomaly.anomaly_thresholds(rows)
-    out = {
-        "cleaning_audit": clean.cleaning_audit(raw),
+def customer_reports(labelled: DataFrame) -> dict[str, DataFrame]:
+    """Every report over one table of labelled customers, by name."""
+    return {
         "segment_distribution": reports.segment_distribution(labelled),
         "activity_distribution": reports.activity_distribution(labelled),
         "top_customers_by_frequency": reports.top_customers_by_frequency(labelled),
@@ -75,22 +73,32 @@ def build_batch_report(raw: DataFrame) -> BatchReport:
         "rfm_group_profile": reports.rfm_group_profile(labelled),
         "value_tier_profile": reports.value_tier_profile(labelled),
         "loyalty_profile": reports.loyalty_profile(labelled),
-        "anomaly_thresholds": thresholds,
-        "thresholds_rounded": thresholds.select(
-            F.round("freq_threshold", 1).alias("freq_threshold"),
-            F.round("low_spend_threshold", 1).alias("low_spend_threshold"),
-        ),
+        "anomaly_thresholds": anomaly.anomaly_thresholds(labelled),
         "anomaly_summary": reports.anomaly_summary(labelled),
         "anomaly_rate": anomaly.anomaly_rate(labelled),
         "anomaly_report": anomaly.anomaly_report(labelled),
         "final_summary": reports.final_summary(labelled),
     }
-    return BatchReport(customers=labelled.select(*BATCH_COLUMNS), reports=out)
 
 
-def batch_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch job's labelled customer rows; its reports are in :func:`build_batch_report`."""
-    return build_batch_report(snapshot(spark, data_dir)).customers
+def write_batch_report(raw: DataFrame, out_dir: str) -> BatchReport:
+    """Labels the customer file once, stores it as ``customers`` and each report as ``reports/<name>``."""
+    customers = write_table(label_batch(clean.batch_rows(raw)), os.path.join(out_dir, "customers"))
+    found = {"cleaning_audit": clean.cleaning_audit(raw)} | customer_reports(customers)
+    thresholds = [F.round(c, 1).alias(c) for c in ("freq_threshold", "low_spend_threshold")]
+    found["thresholds_rounded"] = found["anomaly_thresholds"].select(*thresholds)
+    # Reports have few rows, so one file each keeps their order.
+    stored = {name: write_table(r.coalesce(1), os.path.join(out_dir, "reports", name)) for name, r in found.items()}
+    return BatchReport(customers=customers.select(*BATCH_COLUMNS), reports=stored)
+
+
+def batch_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The batch job's labelled customers; they and all reports are stored under ``out_dir``.
+
+    By default that is a new folder ``rfmlens/batch_activity_report/<id>`` in the shared folder.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "batch_activity_report")
+    return write_batch_report(snapshot(spark, data_dir), out_dir).customers
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +238,10 @@ def final_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
-    """Prints every batch report for the customer file in ``argv[0]``."""
+    """Stores and prints every batch report for the customer file in ``argv[0]``."""
     spark = SparkSession.builder.appName("rfmlens-batch-report").getOrCreate()
-    built = build_batch_report(snapshot(spark, argv[0]))
+    out_dir = argv[1] if len(argv) > 1 else fresh_output_dir(spark, "batch_activity_report")
+    built = write_batch_report(snapshot(spark, argv[0]), out_dir)
     for name, frame in built.reports.items():
         print(f"== {name}")
         frame.show(20, truncate=False)

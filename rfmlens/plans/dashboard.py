@@ -213,15 +213,15 @@ def sample_customers_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_flagged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes every flagged default-view customer as CSV, ordered by flag; reads it back."""
+def export_flagged_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every flagged default-view customer as CSV to ``out_dir``, ordered by flag; reads it back."""
     flagged = anomaly.flagged_customers(default_view(spark, data_dir)).orderBy(
         F.col("anomaly_flag"), F.col("customer_id")
     )
-    return export_csv(flagged, fresh_output_dir(spark, "export_flagged_customers"))
+    return export_csv(flagged, out_dir or fresh_output_dir(spark, "export_flagged_customers"))
 
 
-def export_filtered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the searched default view as CSV and reads it back."""
+def export_filtered_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the searched default view as CSV to ``out_dir`` and reads it back."""
     searched = dashboard.search_customers(default_view(spark, data_dir), EXAMPLE_SEARCH)
-    return export_csv(searched, fresh_output_dir(spark, "export_filtered_customers"))
+    return export_csv(searched, out_dir or fresh_output_dir(spark, "export_filtered_customers"))

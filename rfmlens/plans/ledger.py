@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmlens.operators import anomaly, clean, derive, quality, reports
-from rfmlens.plans.batch import BATCH_COLUMNS, label_batch
+from rfmlens.operators import anomaly, clean, derive, habits, quality, reports
+from rfmlens.plans.batch import BATCH_COLUMNS, customer_reports, label_batch
 from rfmlens.sources.files import write_table
 from rfmlens.sources.tables import fresh_output_dir, read_table
 
@@ -13,14 +13,14 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 
 
-def derive_rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer measures from the invoice log, written as a customer table.
+def derive_rfm_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-customer measures from the invoice log, written as a customer table to ``out_dir``.
 
     Scoring and flagging read the written table twice (once for cut points or thresholds,
     once for the rows), so the invoice log is scanned and shuffled only once.
     """
     measures = derive.derive_rfm_snapshot(order_lines(spark, data_dir))
-    return write_table(measures, fresh_output_dir(spark, "derive_rfm_snapshot"))
+    return write_table(measures, out_dir or fresh_output_dir(spark, "derive_rfm_snapshot"))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,10 @@ def ledger_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.anomaly_summary(flagged)
 
 
-def order_lines_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines failing each quality check; the failing lines are written to their own table."""
+def order_lines_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines failing each quality check; the failing lines are written as a table to ``out_dir``."""
     quarantined = quality.quarantine_lines(order_lines(spark, data_dir))
-    stored = write_table(quarantined, fresh_output_dir(spark, "order_lines_quarantine"))
+    stored = write_table(quarantined, out_dir or fresh_output_dir(spark, "order_lines_quarantine"))
     return quality.line_check_counts(stored)
 
 
@@ -56,6 +56,29 @@ def ledger_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*BATCH_COLUMNS)
 
 
+def ledger_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch report over customers scored from the log, one row per report cell."""
+    scored = label_batch(derive.rfm_scores(derive_rfm_snapshot(spark, data_dir)))
+    labelled = write_table(scored, fresh_output_dir(spark, "ledger_batch_report"))
+    return reports.report_cells(customer_reports(labelled))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers still buying in each later month."""
+    return habits.cohort_retention(order_lines(spark, data_dir))
+
+
+def peak_activity_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase invoices and buying customers per weekday and hour."""
+    return habits.peak_activity_hours(order_lines(spark, data_dir))
+
+
+def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the exported segment and ranks against those recomputed from the log."""
+    scored = derive.rfm_scores(derive_rfm_snapshot(spark, data_dir))
+    return habits.segment_drift(read_table(spark, data_dir, "rfm_snapshot"), scored)
+
+
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers, purchase invoices and revenue per calendar month."""
     return derive.monthly_activity(order_lines(spark, data_dir))

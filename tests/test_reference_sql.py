@@ -28,6 +28,7 @@ def test_every_library_query_has_sql_or_is_open_ended():
         "sample_customers_anomaly",
         "approx_distinct_customers",
         "describe_measures_approx",
+        "ledger_batch_report",
     }
     names = set(reference_sql.query_names())
     helpers = {"snapshot", "order_lines", "dashboard_table", "default_view", "batch_customers"}
