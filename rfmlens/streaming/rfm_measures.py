@@ -12,6 +12,8 @@ Lines arrive in ``loaded_at`` order; an invoice's lines can be late relative to
 * Only customers touched by the batch are recomputed, from their entries in the log, and
   their new rows are appended to the output log under the same batch id (an upsert by
   version). The current table keeps each customer's row from its latest batch.
+* Every ``merge_every`` batches the log so far is summed into one merged version, and later
+  batches read that version and the batches after it, not the whole run of small ones.
 * The log is also partitioned by a hash bucket of the customer, and the recompute joins it
   to the touched customers on that bucket, so dynamic partition pruning reads only the
   buckets the batch touched rather than the whole history.
@@ -25,6 +27,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rfmlens.operators.derive import (
     DEFAULT_AS_OF,
@@ -32,40 +35,60 @@ from rfmlens.operators.derive import (
     customers_from_invoices,
     invoice_partials,
 )
-from rfmlens.streaming.versioned import read_committed, write_batch
+from rfmlens.streaming.versioned import last_committed, read_committed, write_batch
 
 INVOICE_LOG = "invoice_log"
 CUSTOMER_LOG = "customers"
+MERGED_LOG = "merged_invoices"
 LOG_BUCKETS = 32
+#: After so many batches the invoice log is summed up into one merged version.
+MERGE_EVERY = 16
 
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("customer_id"), F.lit(LOG_BUCKETS)).cast("int")
 
 
-def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Customer measures from logged partials; an invoice may have partials in many batches."""
-    partials = log.groupBy("customer_id", "invoice_no", "country").agg(
+def _summed(log: DataFrame, *keys: str) -> DataFrame:
+    """Logged partials with one row per invoice and country, whichever batches brought them."""
+    return log.groupBy(*keys, "customer_id", "invoice_no", "country").agg(
         F.max("invoice_ts").alias("invoice_ts"),
-        F.sum("amount").alias("amount"),
+        F.sum("amount").cast(log.schema["amount"].dataType).alias("amount"),
     )
-    return customers_from_invoices(partials, as_of)
 
 
-def _merge_batch(out_dir: str):
+def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customer measures from logged partials; an invoice may have partials in many batches."""
+    return customers_from_invoices(_summed(log), as_of)
+
+
+def read_invoice_log(spark: SparkSession, out_dir: str, schema: StructType, batch_id: int) -> DataFrame:
+    """Partials of all batches up to ``batch_id``: the last merged version before it, and what followed."""
+    merged_dir = os.path.join(out_dir, MERGED_LOG)
+    merged = last_committed(spark, merged_dir, batch_id)
+    recent = read_committed(spark, os.path.join(out_dir, INVOICE_LOG), schema, merged + 1, batch_id)
+    if merged < 0:
+        return recent
+    return recent.unionByName(read_committed(spark, merged_dir, schema, merged, merged))
+
+
+def _merge_batch(out_dir: str, merge_every: int = MERGE_EVERY):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # One writer per bucket keeps the log at one file per bucket and batch.
-        partials = invoice_partials(batch).withColumn("bucket", _bucket()).repartition("bucket")
+        # Few files per bucket and batch; a bucket that outgrows one task is split.
+        partials = invoice_partials(batch).withColumn("bucket", _bucket()).hint("rebalance", "bucket")
         log_dir = os.path.join(out_dir, INVOICE_LOG)
         write_batch(partials, log_dir, batch_id, ["bucket"])
-        log = read_committed(spark, log_dir, partials.schema).filter(F.col("batch_id") <= batch_id)
+        log = read_invoice_log(spark, out_dir, partials.schema, batch_id)
         changed = (
             log.filter(F.col("batch_id") == batch_id).select("bucket", "customer_id").distinct()
         )
         touched = log.join(changed, ["bucket", "customer_id"], "left_semi")
         rows = customers_from_invoice_log(touched)
         write_batch(rows, os.path.join(out_dir, CUSTOMER_LOG), batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            whole = _summed(log, "bucket").hint("rebalance", "bucket")
+            write_batch(whole, os.path.join(out_dir, MERGED_LOG), batch_id, ["bucket"])
 
     return merge
 
@@ -74,6 +97,7 @@ def start_rfm_measures_stream(
     lines: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Starts the stream that keeps customer measures under ``out_dir`` current.
 
@@ -83,7 +107,7 @@ def start_rfm_measures_stream(
     line = F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256))
     unique = lines.withColumn("_line", line).dropDuplicates(["_line"]).drop("_line")
     writer = (
-        unique.writeStream.foreachBatch(_merge_batch(out_dir))
+        unique.writeStream.foreachBatch(_merge_batch(out_dir, merge_every))
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"rfm_measures_{os.path.basename(out_dir.rstrip('/'))}")
     )

@@ -11,6 +11,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,15 +29,34 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: Sequ
     commit.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, COMMITS))
 
 
-def read_committed(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
-    """Rows of every committed batch, one attempt per batch, with its ``batch_id``.
+def last_committed(spark: SparkSession, table_dir: str, before: int) -> int:
+    """The last committed batch earlier than ``before``; -1 if there is none."""
+    try:
+        commits = spark.read.parquet(os.path.join(table_dir, COMMITS))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return commits.filter(F.col("batch_id") < before).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
+
+def read_committed(
+    spark: SparkSession,
+    table_dir: str,
+    schema: StructType | None = None,
+    first: int = 0,
+    last: int | None = None,
+) -> DataFrame:
+    """Rows of the committed batches ``first`` to ``last``, one attempt per batch, with ``batch_id``.
 
     With the rows' ``schema``, batches that wrote no rows, and so no files, read as empty.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(StructType([*schema]).add("batch_id", "long").add("attempt", "string"))
-    data = reader.parquet(os.path.join(table_dir, DATA))
+    data = reader.parquet(os.path.join(table_dir, DATA)).filter(F.col("batch_id") >= first)
+    if last is not None:
+        data = data.filter(F.col("batch_id") <= last)
     chosen = (
         spark.read.parquet(os.path.join(table_dir, COMMITS))
         .groupBy("batch_id")

@@ -9,7 +9,12 @@ from rfmlens.functions.rounding import mean_half_up
 from rfmlens.operators.dashboard import histogram
 from rfmlens.operators.derive import derive_rfm_snapshot, orders_measures
 from rfmlens.operators.views import saved_view_coverage
-from rfmlens.streaming.rfm_measures import line_stream, read_rfm_measures, start_rfm_measures_stream
+from rfmlens.streaming.rfm_measures import (
+    line_stream,
+    read_invoice_log,
+    read_rfm_measures,
+    start_rfm_measures_stream,
+)
 
 LINES = (
     "invoice_no string, stock_code string, description string, quantity int, unit_price double,"
@@ -34,6 +39,25 @@ def test_stream_keeps_late_lines_and_starts_with_guests(spark, scratch_dir):
     assert [(r.customer_id, r.frequency, r.monetary) for r in read_rfm_measures(spark, out).collect()] == [(7, 2, 4.0)]
 
 
+def test_merged_invoice_log_replaces_earlier_batches(spark, scratch_dir):
+    feed, out, ckpt = (os.path.join(scratch_dir, n) for n in ("feed", "out", "ckpt"))
+    query = None
+    for row in (line("100", 7, 20), line("101", 7, 21), line("102", 8, 22), line("100", 7, 2, 5.0), line("103", 7, 1)):
+        arrived = spark.createDataFrame([row], LINES)
+        arrived.write.mode("append").parquet(feed)
+        query = query or start_rfm_measures_stream(line_stream(spark, feed, arrived.schema), out, ckpt, merge_every=2)
+        query.processAllAvailable()
+    query.stop()
+    got = {r.customer_id: (r.frequency, r.monetary) for r in read_rfm_measures(spark, out).collect()}
+    assert got == {7: (3, 11.0), 8: (1, 2.0)}
+    schema = spark.read.parquet(os.path.join(out, "invoice_log", "data")).drop("batch_id", "attempt").schema
+    last = int(spark.read.parquet(os.path.join(out, "invoice_log", "commits")).agg(F.max("batch_id")).first()[0])
+    log = read_invoice_log(spark, out, schema, last)
+    merged = last - 1 if last % 2 == 0 else last - 2
+    assert log.agg(F.min("batch_id")).first()[0] == merged
+    assert log.agg(F.sum("amount")).first()[0] == 13
+
+
 def test_missing_prices_add_nothing(spark):
     lines = spark.createDataFrame([line("100", 7, 1, None), line("101", 7, 2, None)], LINES)
     assert [(r.frequency, r.monetary) for r in derive_rfm_snapshot(lines).collect()] == [(2, 0.0)]
