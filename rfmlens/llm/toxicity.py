@@ -156,27 +156,35 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel |
     """A model from ``labels`` (doc_id, toxic) of ``docs``; None unless both classes occur.
 
     The sample holds at most ``SAMPLE_PER_CLASS`` labels of each class, so its ids can be
-    broadcast. One third of it teaches the lexicon, one third the trees, and one third the
-    calibration, so that none is judged on the rows it learned from.
+    broadcast. Each of its rows weighs as many labels as it stands for, so that a score is a
+    chance among all labels, whatever the cap left of each class. One third of the sample teaches
+    the lexicon, one third the trees, and one third the calibration, so that none is judged on
+    the rows it learned from.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id IS NOT NULL")
     draw = F.xxhash64("doc_id", F.lit("toxicity"))
-    parts = [
-        known.filter(F.col("toxic") == label).orderBy(draw, "doc_id").limit(SAMPLE_PER_CLASS) for label in (0, 1)
-    ]
+    classes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    parts = []
+    for label in (0, 1):
+        weight = F.lit(max(classes.get(label, 0) / SAMPLE_PER_CLASS, 1.0))
+        drawn = known.filter(F.col("toxic") == label).orderBy(draw, "doc_id").limit(SAMPLE_PER_CLASS)
+        parts.append(drawn.withColumn("weight", weight))
     ids = parts[0].unionByName(parts[1]).dropDuplicates(["doc_id"])
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     third = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit("third")), F.lit(3))
     sample = written(sample.withColumn("third", third), "toxicity")
     lexicon = learn_lexicon(sample.filter("third = 0"))
-    rows = written(add_features(sample, lexicon, ("toxic", "third")), "toxicity")
+    rows = written(add_features(sample, lexicon, ("toxic", "third", "weight")), "toxicity")
     sizes = {(r["third"], r["toxic"]) for r in rows.select("third", "toxic").distinct().collect()}
     if not {(1, 0), (1, 1), (2, 0), (2, 1)} <= sizes:
         return None
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1, maxMemoryInMB=64)
+    trees = GBTClassifier(
+        labelCol="toxic", weightCol="weight", maxIter=15, maxDepth=3, stepSize=0.3, seed=1, maxMemoryInMB=64
+    )
     trees = trees.fit(_vectors(rows.filter("third = 1")))
     judged = _margin(trees, rows.filter("third = 2"))
-    curve = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score").fit(judged)
+    curve = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score", weightCol="weight")
+    curve = curve.fit(judged)
     return ToxicityModel(lexicon, trees, curve)
 
 

@@ -1,5 +1,6 @@
 """Held-out separation of toxic texts; the insults and texts are made up for the test."""
 
+from rfmlens.llm import toxicity
 from rfmlens.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.rows import documents, odd_rows, prose
 
@@ -32,3 +33,11 @@ def test_one_class_or_no_labels(spark):
     docs = documents(spark, odd_rows())
     assert train_toxicity_model(docs, labels.limit(0)) is None
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
+
+
+def test_scores_keep_the_class_mix_of_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 300)
+    docs = documents(spark, [(i, " ".join(prose(i, 12))) for i in range(4000)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    scores = [r.score for r in score_toxicity(docs, train_toxicity_model(docs, labels)).collect()]
+    assert abs(sum(scores) / len(scores) - 0.1) < 0.05
