@@ -127,28 +127,30 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, carry: tuple[str, ...] =
 
 
 def recount_tokens(counted: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``counted`` after its edits: rows (doc_id, text, n_tokens, tree, encoded_chars).
+    """``counted`` after its edits: rows (doc_id, text, n_tokens_before, n_tokens, tree, encoded_chars).
 
     ``counted`` comes from ``count_tokens`` with a column edits, an array of (start, deleted,
-    inserted) applied in order; NULL means none. encoded_chars is the text encoded again.
+    inserted) applied in order; NULL means none. n_tokens_before
+    counts the text as it was before them. encoded_chars is the text encoded again.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file)
         for batch in batches:
-            rows = [[], [], [], []]
+            rows = [[], [], [], [], []]
             columns = (batch.column(c).to_pylist() for c in ("text", "tree", "edits"))
             for text, sums, edits in zip(*columns):
                 tree, again = CountTree(text, sums), 0
+                before = tree.total
                 for e in edits or ():
                     again += tree.replace(e["start"] or 0, e["deleted"] or 0, e["inserted"] or "", encode)
-                for column, value in zip(rows, (tree.text, tree.total, tree.sums, again)):
+                for column, value in zip(rows, (tree.text, before, tree.total, tree.sums, again)):
                     column.append(value)
-            types = pa.string(), pa.int64(), ARROW_TREE, pa.int64()
+            types = pa.string(), pa.int64(), pa.int64(), ARROW_TREE, pa.int64()
             arrays = [batch.column("doc_id"), *(pa.array(r, t) for r, t in zip(rows, types))]
-            yield pa.record_batch(arrays, ["doc_id", "text", "n_tokens", "tree", "encoded_chars"])
+            yield pa.record_batch(arrays, ["doc_id", "text", "n_tokens_before", "n_tokens", "tree", "encoded_chars"])
 
-    fields = [StructField("text", StringType()), StructField("n_tokens", LongType())]
+    fields = [StructField("text", StringType()), *(StructField(n, LongType()) for n in ("n_tokens_before", "n_tokens"))]
     fields += [StructField("tree", TREE), StructField("encoded_chars", LongType())]
     schema = StructType([counted.schema["doc_id"], *fields])
     return counted.select("doc_id", "text", "tree", "edits").mapInArrow(scan, schema)

@@ -38,3 +38,12 @@ def test_documents_with_edits(spark):
     assert all(r.n_tokens == tokens(r.text, encode) for r in found)
     assert max(r.encoded_chars for r in found) < 2000
     assert recount_tokens(counted.limit(0), tokenizer_file()).count() == 0
+
+
+def test_the_count_before_the_edits_stays(spark):
+    cut = F.struct(F.lit(0).cast("long").alias("start"), F.lit(9).cast("long").alias("deleted"), F.lit("").alias("inserted"))
+    docs = documents(spark, [(1, "one two three four"), (2, None)]).withColumn("edits", F.array(cut))
+    found = recount_tokens(count_tokens(docs, tokenizer_file(), ("doc_id", "edits")), tokenizer_file()).collect()
+    encode = encoder(tokenizer_file())
+    want = {1: (tokens("one two three four", encode), tokens("hree four", encode)), 2: (0, 0)}
+    assert {r.doc_id: (r.n_tokens_before, r.n_tokens) for r in found} == want
