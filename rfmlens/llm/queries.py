@@ -10,8 +10,10 @@ from rfmlens.llm import (
     decontamination,
     html_text,
     language,
+    manifest,
     packing,
     personal_data,
+    pieces,
     quality_rules,
     simhash,
     toxicity,
@@ -113,3 +115,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids and back: how many ids, and digests of both."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = pieces.encode_texts(docs, model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = pieces.decode_ids(coded, model_file)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """A manifest of ``docs``, and whether each document with its ``current_text`` still fits it."""
+    found = manifest.build_manifest(docs, "current_text")
+    folded = manifest.fold_proof(F.col("current_leaf"), F.col("proof"))
+    checked = found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
