@@ -107,6 +107,8 @@ SNAPSHOT_COLUMNS = (
     "segment",
 )
 INDEX_COLUMN = "_c0"
+# Codes on invoice lines for postage, adjustments and fees, which are no products.
+SERVICE_CODES = ("SHIP", "ADJ", "FEE")
 # Header names of the customer-file CSV export, mapped to ours.
 CSV_HEADER_NAMES = {
     "CustomerID": "customer_id",

@@ -46,11 +46,6 @@ def percent_half_up(part: Column, whole: Column, places: int) -> Column:
     return ratio_half_up(part * 100, whole, places)
 
 
-def exact_sum(measure: Column) -> Column:
-    """Aggregate: the exact sum of a numeric measure, NULLs ignored."""
-    return F.sum(measure.cast(MEASURE_DECIMAL))
-
-
 def mean_half_up(measure: Column, places: int) -> Column:
     """Aggregate: mean of the non-NULL values, rounded half up; NULL without values.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from rfmlens import constants as K
 from rfmlens.functions import labels
-from rfmlens.functions.rounding import exact_sum, mean_half_up, percent_half_up, ratio_half_up
+from rfmlens.functions.rounding import mean_half_up, percent_half_up
 from rfmlens.operators.topk import top_k
 
 ONE_ROW_REPORTS = ("anomaly_thresholds", "anomaly_rate", "final_summary")
@@ -180,8 +180,7 @@ def final_summary(df: DataFrame) -> DataFrame:
         F.count_if(F.col("segment") == K.LOYAL_SEGMENT).alias("loyal"),
         F.count_if(F.col("segment").isin(list(K.AT_RISK_SEGMENTS))).alias("at_risk"),
         F.count_if(flagged).alias("flagged"),
-        exact_sum(F.col("monetary")).alias("spend"),
-        F.count("monetary").alias("spend_rows"),
+        mean_half_up(F.col("monetary"), 2).alias("avg_spend"),
     )
     # grouping_id: 1 = per segment (country aggregated), 2 = per country, 3 = whole table.
     by_segment, by_country, whole = F.col("gid") == 1, F.col("gid") == 2, F.col("gid") == 3
@@ -200,8 +199,7 @@ def final_summary(df: DataFrame) -> DataFrame:
         top("country", by_country).alias("top_country"),
         whole_value("loyal").alias("loyal"),
         whole_value("at_risk").alias("at_risk"),
-        F.max(F.when(whole, F.col("spend"))).alias("spend"),
-        whole_value("spend_rows").alias("spend_rows"),
+        F.max(F.when(whole, F.col("avg_spend"))).alias("avg_spend"),
         whole_value("flagged").alias("anomaly_count"),
     )
     return summary.select(
@@ -211,7 +209,7 @@ def final_summary(df: DataFrame) -> DataFrame:
         "top_country",
         "loyal",
         "at_risk",
-        ratio_half_up(F.col("spend"), F.col("spend_rows"), 2).alias("avg_spend"),
+        "avg_spend",
         "anomaly_count",
         percent_half_up(F.col("anomaly_count"), F.col("customers"), 1).alias("anomaly_rate"),
     )

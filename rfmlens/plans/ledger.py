@@ -1,12 +1,21 @@
-"""Jobs over the raw invoice log: customer measures, scores, quality checks and counts."""
+"""Jobs over the raw invoice log: customer measures, scores, forecasts, quality checks and counts."""
+
+import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rfmlens.operators import anomaly, clean, derive, habits, quality, reports
+from rfmlens.operators import anomaly, baskets, churn, clean, clusters, derive, habits, history, quality, reports
 from rfmlens.plans.batch import BATCH_COLUMNS, customer_reports, label_batch
 from rfmlens.sources.files import write_table
 from rfmlens.sources.tables import fresh_output_dir, read_table
 
+# First days of quarters at which customers are scored to follow their moves between segments.
+SCORE_DATES = [dt.date(2025 + q // 4, 1 + q % 4 * 3, 1) for q in range(1, 9)]
+# A past date to test the forecast on, and today.
+CHURN_DATES = (dt.date(2026, 10, 1), dt.date(2027, 1, 1))
+
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice log."""
@@ -89,3 +98,67 @@ def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = clean.batch_rows(read_table(spark, data_dir, "rfm_snapshot"))
     derived = derive.rfm_scores(derive_rfm_snapshot(spark, data_dir))
     return derive.segment_agreement(exported, derived)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per move between segments from one quarter to the next."""
+    return history.segment_migration(_segments_at(order_lines(spark, data_dir), SCORE_DATES))
+
+
+def _segments_at(lines: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Segments at each date; the measures are stored, as cut points and scores both read them."""
+    measures = history.measures_at(lines, dates)
+    return history.segments_at(write_table(measures, fresh_output_dir(lines.sparkSession, "measures_at")))
+
+
+def spend_by_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment buys per quarter, by the segment held when the quarter began."""
+    lines = order_lines(spark, data_dir)
+    quarters = lines.filter("customer_id IS NOT NULL").select(F.trunc(F.to_date("invoice_ts"), "quarter").alias("day"))
+    # One row per quarter of the log.
+    dates = sorted(row.day for row in quarters.distinct().collect())
+    if not dates:
+        return history.spend_by_segment(lines, history.segments_at(history.measures_at(lines, SCORE_DATES)))
+    return history.spend_by_segment(lines, _segments_at(lines, dates))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that many invoices hold, with support, confidence and lift."""
+    items = baskets.basket_items(order_lines(spark, data_dir))
+    return baskets.products_bought_together(write_table(items, fresh_output_dir(spark, "basket_items")))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of customers with similar recency, frequency and spend."""
+    buyers = derive_rfm_snapshot(spark, data_dir).filter("frequency >= 1")
+    points = write_table(clusters.standard_points(buyers), fresh_output_dir(spark, "customer_points"))
+    return clusters.customer_clusters(points)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each customer's chance to stop buying for 90 days, at a past date and today.
+
+    The scores are stored in ``out_dir`` as ``scores``, and beside them, as ``quality``, how good
+    they were at the past date.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "churn_prediction")
+    starts = {day: churn.window_starts(day) for day in CHURN_DATES}
+    measures = history.measures_at(order_lines(spark, data_dir), [d for series in starts.values() for d in series])
+    measures = write_table(measures, os.path.join(out_dir, "measures"))
+    scored = None
+    for as_of, series in starts.items():
+        habits_then = churn.purchase_habits(measures.filter(F.col("as_of").isin(series)))
+        one = churn.churn_scores(habits_then, as_of)
+        if as_of == CHURN_DATES[-1]:  # its window is not over yet
+            one = one.withColumn("churned", F.lit(None).cast("boolean"))
+        scored = one if scored is None else scored.unionAll(one)
+    scores = write_table(scored, os.path.join(out_dir, "scores"))
+    write_table(churn.churn_quality(scores, CHURN_DATES[:-1]), os.path.join(out_dir, "quality"))
+    return scores.select("as_of", "customer_id", "churn_probability", "churned")
+
+
+def churn_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the churn forecast did at the past date, against ranking customers by purchases."""
+    out_dir = fresh_output_dir(spark, "churn_forecast_quality")
+    churn_prediction(spark, data_dir, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "quality"))

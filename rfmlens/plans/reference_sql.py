@@ -18,6 +18,7 @@ PRELUDES = {
     "dashboard_labelled": ("dashboard_rows",),
     "ledger_customers": (),
     "ledger_scores": ("ledger_customers",),
+    "segments_by_quarter": (),
 }
 
 

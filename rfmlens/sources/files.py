@@ -33,12 +33,22 @@ def write_csv(df: DataFrame, path: str) -> str:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
+def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some field may hold a line break: its first line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads a CSV folder written by :func:`write_csv` with the given schema."""
+    """Reads a CSV folder written by :func:`write_csv` with the given schema.
+
+    A file without line breaks inside fields is read by many tasks, which takes one more pass over
+    its lines; any other file can only be read from its start, by one task.
+    """
     raw = (
         spark.read.options(**_CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARK)
-        .option("multiLine", "true")
+        .option("multiLine", _has_quoted_breaks(spark, path))
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)

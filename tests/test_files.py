@@ -47,3 +47,21 @@ def test_customer_csv_binds_columns_by_header(spark, scratch_dir):
     assert {"_c0", "customer_id", "segment", "recency"} <= set(loaded.columns)
     rows = sorted((r.customer_id, r.recency, r.segment) for r in loaded.collect())
     assert rows == [(12346, "326", "Lost Lowest"), (12347, "2", "NULL")]
+
+
+def test_large_file_is_read_by_many_tasks_unless_fields_hold_line_breaks(spark, scratch_dir):
+    header = "CustomerID,Recency,Frequency,Monetary,rankR,rankF,rankM,groupRFM,Country,Customer_Segment\n"
+    rows = "".join(f'{i},1,2,3.5,1,1,1,111,"Ardenia, ""North""",At Risk\n' for i in range(20_000))  # made up for the test
+    plain, broken = (os.path.join(scratch_dir, n) for n in ("plain.csv", "broken.csv"))
+    for path, last in ((plain, ""), (broken, '20000,1,2,3.5,1,1,1,111,"Two\nlines",At Risk\n')):
+        with open(path, "w") as out:
+            out.write(header + rows + last)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        one, other = read_customers_csv(spark, plain), read_customers_csv(spark, broken)
+        assert one.rdd.getNumPartitions() > 5
+        assert (one.count(), one.filter("country = 'Ardenia, \"North\"'").count()) == (20_000, 20_000)
+        assert other.filter("customer_id = 20000").first().country == "Two\nlines"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

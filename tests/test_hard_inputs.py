@@ -3,18 +3,21 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rfmlens.functions.rounding import mean_half_up
 from rfmlens.operators.dashboard import histogram
 from rfmlens.operators.derive import derive_rfm_snapshot, orders_measures
 from rfmlens.operators.views import saved_view_coverage
+from rfmlens.plans import batch
 from rfmlens.streaming.rfm_measures import (
     line_stream,
     read_invoice_log,
     read_rfm_measures,
     start_rfm_measures_stream,
 )
+from tests.snapshots import snapshot
 
 LINES = (
     "invoice_no string, stock_code string, description string, quantity int, unit_price double,"
@@ -80,6 +83,16 @@ def test_huge_measures_do_not_stop_means_or_histograms(spark):
     assert [(b.bin, b.customers) for b in bins] == [(0, 1), (39, 2)]
 
 
+@pytest.mark.parametrize(("spend", "mean"), [("1000000000000000", 500000000000005.0), ("1e300", 5e299), ("20", 15.0)])
+def test_batch_reports_take_one_huge_spend(spark, scratch_dir, spend, mean):
+    rows = [(1, "5", "2", "10", "At Risk"), (2, "5", "2", spend, "Champion")]
+    snapshot(spark, rows).write.parquet(os.path.join(scratch_dir, "rfm_snapshot.parquet"))
+    assert batch.final_summary(spark, scratch_dir).first().avg_spend == mean
+    out = os.path.join(scratch_dir, "out")
+    assert batch.batch_activity_report(spark, scratch_dir, out).count() == 2
+    assert spark.read.parquet(os.path.join(out, "reports", "final_summary")).first().avg_spend == mean
+
+
 def test_searches_follow_the_engine_that_runs_them(spark):
     labelled = spark.createDataFrame(
         [(12, "At Risk", "Ardenia", "Premium")], "customer_id long, segment string, country string, value_tier string"

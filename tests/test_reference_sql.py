@@ -29,6 +29,9 @@ def test_every_library_query_has_sql_or_is_open_ended():
         "approx_distinct_customers",
         "describe_measures_approx",
         "ledger_batch_report",
+        "customer_clusters",
+        "churn_prediction",
+        "churn_forecast_quality",
     }
     names = set(reference_sql.query_names())
     helpers = {"snapshot", "order_lines", "dashboard_table", "default_view", "batch_customers"}
