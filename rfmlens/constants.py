@@ -127,5 +127,6 @@ CSV_HEADER_NAMES = {
 HISTOGRAM_BINS = 40
 MONETARY_HISTOGRAM_CAP = 5000
 FREQUENCY_HISTOGRAM_CAP = 500
+DASHBOARD_ANOMALIES = 30
 BUBBLE_SAMPLE = (500, 42)
 ANOMALY_SAMPLE = (600, 1)

@@ -15,7 +15,7 @@ from rfmlens.functions import labels
 from rfmlens.functions.rounding import mean_half_up, percent_half_up
 from rfmlens.operators.topk import top_k
 
-ONE_ROW_REPORTS = ("anomaly_thresholds", "anomaly_rate", "final_summary")
+ONE_ROW_REPORTS = ("anomaly_thresholds", "anomaly_rate", "final_summary", "kpi_summary", "loyalty_rates")
 
 def _share_of_all(counts: DataFrame, count_col: str, places: int = 2) -> Column:
     """Percentage of each aggregated row's count in the sum over all aggregated rows."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens import constants as K
-from rfmlens.operators import anomaly, classify, clean, dashboard
+from rfmlens.operators import anomaly, classify, clean, dashboard, reports
 from rfmlens.operators.dashboard import DASHBOARD_COLUMNS
 from rfmlens.sources.files import export_csv
 from rfmlens.sources.tables import fresh_output_dir, read_table, shared_dir
@@ -67,6 +67,36 @@ def dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_for_views(dashboard_table(spark, data_dir))
 
 
+def view_reports(view: DataFrame) -> dict[str, DataFrame]:
+    """Every figure, chart table and list of the dashboard for one selection, by name.
+
+    ``view`` is any selection from the labelled table. Each report reads it anew, so pass one
+    taken from the stored table (:func:`keep_for_views`).
+    """
+    return {
+        "kpi_summary": dashboard.kpi_summary(view),
+        "loyalty_rates": dashboard.loyalty_rates(view),
+        "preview_customers": dashboard.preview_customers(view),
+        "activity_distribution_ordered": dashboard.activity_distribution_ordered(view),
+        "top_countries": dashboard.top_countries(view),
+        "monetary_histogram": dashboard.monetary_histogram(view),
+        "frequency_histogram": dashboard.frequency_histogram(view),
+        "loyalty_funnel": dashboard.loyalty_funnel(view),
+        "value_tier_share": dashboard.value_tier_share(view),
+        "segment_avg_spend": dashboard.segment_avg_spend(view),
+        "describe_measures": dashboard.describe_measures(view),
+        "segment_distribution": reports.segment_distribution(view),
+        "anomaly_summary": reports.anomaly_summary(view),
+        "anomaly_report": anomaly.anomaly_report(view, K.DASHBOARD_ANOMALIES),
+    }
+
+
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reports of the default view in one table, one row per cell, from one load of the file."""
+    view = dashboard.default_view(dashboard_load(spark, data_dir))
+    return reports.report_cells(view_reports(view))
+
+
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's cleaned rows."""
     return clean.coerce_measures(_snapshot(spark, data_dir))

@@ -1,9 +1,9 @@
-"""The batch job stores its customers and every report; the invoice log gives the same reports."""
+"""All reports of the batch job, the invoice log and the dashboard, against the single reports."""
 
 import os
 
 from rfmlens.operators.reports import report_cells
-from rfmlens.plans import batch, ledger
+from rfmlens.plans import batch, dashboard, ledger
 from tests.helpers import as_bag
 
 
@@ -40,3 +40,25 @@ def test_ledger_report_counts_every_scored_customer(spark, data_root):
     for name in ("segment_distribution", "activity_distribution", "anomaly_summary", "final_summary"):
         assert whole[name] == scored
     assert cells.select("report").distinct().count() == 13
+
+
+def test_dashboard_report_holds_every_single_report(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    cells = dashboard.dashboard_report(spark, data_dir).collect()
+    assert len({r[:3] for r in cells}) == len(cells)
+    for name in ("kpi_summary", "loyalty_rates"):
+        one = getattr(dashboard, name)(spark, data_dir).first().asDict()
+        assert {r.field: r.number for r in cells if r.report == name} == one
+    for name in ("preview_customers", "top_countries", "monetary_histogram", "loyalty_funnel", "describe_measures"):
+        want = {}
+        for row in getattr(dashboard, name)(spark, data_dir).collect():
+            key, *fields = row.asDict().items()
+            want |= {(str(key[1]), field): value for field, value in fields}
+        got = {(r.item, r.field): r.text if r.number is None else r.number for r in cells if r.report == name}
+        assert got == {k: str(v) if k[1] == "customer_id" else v for k, v in want.items()}
+    view = dashboard.default_view(spark, data_dir)
+    counted = {r.item: r.number for r in cells if r.report == "segment_distribution" and r.field == "customer_count"}
+    assert counted == {r[0]: r[1] for r in view.groupBy("segment").count().collect()}
+    flagged = view.filter("anomaly_flag <> 'NORMAL'").count()
+    shown = [r for r in cells if r.report == "anomaly_report" and r.field == "flagged_total"]
+    assert len(shown) == min(30, flagged) and {r.number for r in shown} == {flagged}

@@ -30,6 +30,7 @@ def test_every_library_query_has_sql_or_is_open_ended():
         "describe_measures_approx",
         "ledger_batch_report",
         "customer_clusters",
+        "dashboard_report",
         "churn_prediction",
         "churn_forecast_quality",
     }
