@@ -16,7 +16,7 @@ from rfmlens.llm.features import text_statistics
 from rfmlens.llm.storage import written
 from rfmlens.llm.textscan import text_blocks
 
-#: At most this many labelled rows, and as many without a label, take part in training.
+#: At most this many labelled documents take part in training; all documents without a label do.
 SAMPLE = 12_000
 ROUNDS = 3
 #: A pseudo-label is passed on when one view is at least this sure of it.
@@ -82,24 +82,22 @@ def _fit(view: str, rows: DataFrame) -> RandomForestClassificationModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """A model from ``labels`` (doc_id, quality: 1 good, 0 bad); None unless both classes occur.
 
-    In each round both views judge the unlabelled sample, and what one view is confident of
-    becomes a training label for the other. A third of the labelled sample takes no part in the
-    rounds; it calibrates the two views against each other. Samples are bounded by ``SAMPLE``.
+    In each round both views judge all documents without a label, and what one view is confident
+    of becomes a training label for the other. A third of the labelled sample takes no part in the
+    rounds; it calibrates the two views against each other. The labelled sample is bounded by
+    ``SAMPLE``. A document with contradicting labels counts as bad.
     """
     draw = F.xxhash64("doc_id", F.lit("quality"))
-    known = labels.select("doc_id", F.col("quality").cast("double").alias("y")).filter("doc_id IS NOT NULL AND y IS NOT NULL")
-    known = known.orderBy(draw, "doc_id").limit(SAMPLE).dropDuplicates(["doc_id"])
-    others = docs.select("doc_id").filter("doc_id IS NOT NULL").join(labels.select("doc_id"), "doc_id", "left_anti")
-    others = others.orderBy(draw, "doc_id").limit(SAMPLE).withColumn("y", F.lit(None).cast("double"))
-    ids = F.broadcast(known.unionByName(others))
-    sample = docs.select("doc_id", "text", "lang", "source").join(ids, "doc_id")
-    rows = written(add_views(sample, ("doc_id", "y")), "quality")
-    rows = rows.withColumnsRenamed({"_0": "doc_id", "_1": "y"}).withColumn("part", F.pmod(draw, F.lit(3)))
-    labelled = rows.filter("y IS NOT NULL")
+    known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+    known = known.agg(F.min("quality").cast("double").alias("y"))
+    # Texts are scanned once and where they lie; only the small rows of features are joined.
+    rows = written(add_views(docs, ("doc_id",)), "quality").withColumnRenamed("_0", "doc_id")
+    labelled = rows.join(F.broadcast(known.orderBy(draw, "doc_id").limit(SAMPLE)), "doc_id")
+    labelled = written(labelled.withColumn("part", F.pmod(draw, F.lit(3))), "quality")
     sizes = {(r["part"] == 0, r["y"]) for r in labelled.select("part", "y").distinct().collect()}
     if len(sizes) < 4:
         return None
-    taught, pool = labelled.filter("part > 0").drop("part"), rows.filter("y IS NULL").drop("part")
+    taught, pool = labelled.filter("part > 0").drop("part"), rows.join(known.select("doc_id"), "doc_id", "left_anti")
     training = dict.fromkeys(VIEWS, taught)
     for turn in range(ROUNDS):
         forests = {view: _fit(view, training[view]) for view in VIEWS}

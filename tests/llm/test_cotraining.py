@@ -1,5 +1,6 @@
 """Held-out accuracy of the quality classifier on made-up good and broken texts."""
 
+from rfmlens.llm import cotraining
 from rfmlens.llm.cotraining import drop_bad_documents, score_quality, train_quality_model
 from tests.llm.rows import documents, odd_rows, prose
 
@@ -23,6 +24,23 @@ def test_held_out_quality_and_kept_rows(spark):
     assert kept.count() == sum(r.score >= 0.5 for r in found)
 
 
+def test_all_unlabelled_documents_are_exchanged(spark, monkeypatch):
+    rows, labels = quality_rows(spark)
+    judged = []
+
+    def count(df, label, written=cotraining.written):
+        stored = written(df, label)
+        if "p_content" in stored.columns:
+            judged.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(cotraining, "written", count)
+    monkeypatch.setattr(cotraining, "SAMPLE", 60)
+    contradicted = labels.unionAll(labels.filter("doc_id < 110").selectExpr("doc_id", "1 - quality", "toxic"))
+    assert train_quality_model(documents(spark, rows), contradicted) is not None
+    assert judged == [200, 200]
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, odd_rows())
     _, labels = quality_rows(spark)
