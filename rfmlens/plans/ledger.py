@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.operators import anomaly, baskets, churn, clean, clusters, derive, habits, history, quality, reports
+from rfmlens.operators import anomaly, baskets, churn, clean, clusters, derive, habits, history, lifetime, quality, reports
 from rfmlens.plans.batch import BATCH_COLUMNS, customer_reports, label_batch
 from rfmlens.sources.files import write_table
 from rfmlens.sources.tables import fresh_output_dir, read_table
@@ -15,6 +15,7 @@ from rfmlens.sources.tables import fresh_output_dir, read_table
 SCORE_DATES = [dt.date(2025 + q // 4, 1 + q % 4 * 3, 1) for q in range(1, 9)]
 # A past date to test the forecast on, and today.
 CHURN_DATES = (dt.date(2026, 10, 1), dt.date(2027, 1, 1))
+VALUE_DATES = (dt.date(2026, 1, 1), dt.date(2027, 1, 1))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +163,36 @@ def churn_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = fresh_output_dir(spark, "churn_forecast_quality")
     churn_prediction(spark, data_dir, out_dir)
     return spark.read.parquet(os.path.join(out_dir, "quality"))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invoices and revenue expected of each customer in the year from a past date, and from today.
+
+    The forecasts are stored in ``out_dir`` as ``forecasts``, and beside them, as ``quality``, how
+    good they were for the past year.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "customer_lifetime_value")
+    lines = order_lines(spark, data_dir)
+    customers = lifetime.with_pattern(history.measures_at(lines, VALUE_DATES))
+    customers = write_table(customers, os.path.join(out_dir, "customers"))
+    found = None
+    for as_of in VALUE_DATES:
+        then = customers.filter(F.col("as_of") == F.lit(as_of))
+        patterns = write_table(lifetime.purchase_patterns(then), os.path.join(out_dir, "patterns", as_of.isoformat()))
+        one = lifetime.forecast(then, patterns, lifetime.fit_rates(patterns))
+        actual = [F.lit(None).cast(kind).alias(name) for name, kind in (("actual_invoices", "long"), ("actual_revenue", "double"))]
+        if as_of != VALUE_DATES[-1]:  # that year has only begun
+            one = one.join(lifetime.purchases_from(lines, as_of), "customer_id", "left")
+            actual = [F.coalesce(name, F.lit(0)).alias(name) for name in ("actual_invoices", "actual_revenue")]
+        one = one.select("as_of", "customer_id", "expected_invoices", "expected_revenue", *actual, "frequency", "monetary")
+        found = one if found is None else found.unionAll(one)
+    stored = write_table(found, os.path.join(out_dir, "forecasts"))
+    write_table(lifetime.forecast_quality(stored), os.path.join(out_dir, "quality"))
+    return stored.drop("frequency", "monetary")
+
+
+def lifetime_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the yearly forecasts were for the past year, against simple rules."""
+    out_dir = fresh_output_dir(spark, "lifetime_value_quality")
+    customer_lifetime_value(spark, data_dir, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "quality"))

@@ -30,6 +30,8 @@ def test_every_library_query_has_sql_or_is_open_ended():
         "describe_measures_approx",
         "ledger_batch_report",
         "customer_clusters",
+        "customer_lifetime_value",
+        "lifetime_value_quality",
         "dashboard_report",
         "churn_prediction",
         "churn_forecast_quality",
