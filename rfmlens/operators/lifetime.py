@@ -1,7 +1,7 @@
 """What each customer will buy in the coming year, from how often it has bought so far.
 
-A customer buys again at a steady rate of its own. How common each rate is among all customers is
-fitted to the numbers of customers per pattern (repeat purchases, weeks since the first one), so a
+A customer buys again at a steady rate of its own. Rates spread around a few typical ones, as gamma
+distributions do, and how common each of these is among all customers is fitted to the numbers of customers per pattern (repeat purchases, weeks since the first one), so a
 step of the fit costs the same for any number of customers with these patterns. A customer's
 forecast weighs the rates by how well they explain its own purchases; one with a short history
 thus leans on what is usual.
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from rfmlens.operators.derive import distinct_lines, is_purchase, line_amount
 
 YEAR = 365
-#: Purchases a year that a customer may make, each 1.8 times the one before.
+#: Typical purchases a year, each 1.8 times the one before. Customers beyond the last one are drawn to it
+#: no more than ``SHAPE`` purchases would.
 RATES = [0.1 * 1.8**i for i in range(16)]
+#: The shape of the gamma distribution around each typical rate.
+SHAPE = 4.0
 FIT_STEPS = 20
 #: A customer's mean spend per invoice counts as if it had so many more invoices of the usual value.
 USUAL_INVOICES = 2.0
@@ -37,7 +40,9 @@ def purchase_patterns(customers: DataFrame) -> DataFrame:
     """
     counted = customers.groupBy("repeats", "weeks").agg(F.count(F.lit(1)).alias("n"))
     years = F.col("weeks") * 7 / YEAR
-    logs = F.array(*(F.col("repeats") * math.log(rate) - years * rate for rate in RATES))
+    logs = F.array(
+        *(SHAPE * math.log(SHAPE / rate) - (F.col("repeats") + SHAPE) * F.log(years + SHAPE / rate) for rate in RATES)
+    )
     scored = counted.select("*", logs.alias("_logs")).select("*", F.array_max("_logs").alias("_best"))
     return scored.select("repeats", "weeks", "n", F.transform("_logs", lambda x: F.exp(x - F.col("_best"))).alias("fit"))
 
@@ -69,7 +74,8 @@ def forecast(customers: DataFrame, patterns: DataFrame, shares: Sequence[float])
     drawn towards that of all; a customer that got back more than it paid is expected to bring nothing.
     """
     weights = _weights(shares)
-    rates = [w * rate for w, rate in zip(weights, RATES)]
+    years = F.col("weeks") * 7 / YEAR
+    rates = [w * (F.col("repeats") + SHAPE) / (years + SHAPE / rate) for w, rate in zip(weights, RATES)]
     rate = sum(rates[1:], rates[0]) / sum(weights[1:], weights[0])
     expected = customers.join(patterns.select("repeats", "weeks", rate.alias("expected_invoices")), ["repeats", "weeks"])
     totals = customers.agg(F.sum("monetary").alias("spend"), F.sum("frequency").alias("invoices")).first()
