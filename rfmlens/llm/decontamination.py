@@ -1,13 +1,14 @@
 """Finding benchmark passages in documents by winnowed word k-gram fingerprints."""
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from rfmlens.llm.storage import written
 from rfmlens.llm.textscan import ALPHANUMERIC, U64, gram_at, grams, text_blocks, words
@@ -17,19 +18,13 @@ WINDOW = 13
 #: Words in a fingerprinted k-gram. The least hash of every WINDOW - GRAM + 1 consecutive k-grams
 #: is kept, so two texts that share a window keep at least one common fingerprint in it.
 GRAM = 7
-#: Benchmark windows held by a task at once (some 30 MB); larger benchmarks take several passes.
-INDEX_WINDOWS = 1_000_000
-#: Passes chained in one stage before the documents are written out.
-CHAINED = 8
-
-
-@dataclass
-class Index:
-    """Part of a benchmark: its windows by hash, their items, and its winnowed fingerprints."""
-
-    items: list[str]
-    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    prints: np.ndarray
+#: Bits of the filter that spares documents without benchmark text the join: 64 per benchmark
+#: window, but never more than this (32 MB). Beyond it more rows reach the join; none is lost.
+SIEVE_BITS = 1 << 28
+#: Bits that every hash sets in the filter.
+PROBES = 8
+#: Parts into which the rows of one window or one text are dealt when they are joined.
+PARTS = 16
 
 
 def _extremes(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -90,141 +85,154 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     return named.mapInArrow(scan, "item string, length long, window long, fingerprint long").distinct()
 
 
-def _index(rows: pa.Table) -> Index:
-    item, length = rows.column("item").to_pylist(), rows.column("length").to_numpy()
-    items = sorted(set(item))
-    number = {name: i for i, name in enumerate(items)}
-    of = np.array([number[name] for name in item], np.int64)
-    window = rows.column("window").to_numpy().view(U64)
-    windows = {}
-    for size in np.unique(length).tolist():
-        held = np.flatnonzero(length == size)
-        held = held[np.argsort(window[held], kind="stable")]
-        hashes, first = np.unique(window[held], return_index=True)
-        windows[size] = hashes, np.append(first, len(held)), of[held]
-    full = rows.column("fingerprint").to_numpy().view(U64)[length == WINDOW]
-    return Index(items, windows, np.unique(full))
-
-
-def _find(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place in sorted ``table`` of each hash, or -1."""
-    if not len(table):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-    return np.where(table[at] == hashes, at, -1)
-
-
-def _occurrences(hashes: np.ndarray, row_start: np.ndarray, index: Index) -> Iterator[tuple]:
-    """(first words, length, places in the index) of all benchmark windows that occur."""
-    for size, (table, _, _) in index.windows.items():
+@dataclass
+class Sieve:
+    """A Bloom filter over 64-bit hashes, and the lengths of the windows in it."""
+
+    cells: np.ndarray
+    lengths: list[int]
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that may be in the filter; of those outside, almost all are left out."""
+        left = np.arange(len(hashes))
+        for probe in range(PROBES):
+            bit = _bit(hashes[left], probe, 64 * len(self.cells))
+            left = left[(self.cells[bit >> U64(6)] >> (bit & U64(63))) & U64(1) == 1]
+        return left
+
+
+def _bit(hashes: np.ndarray, probe: int, bits: int) -> np.ndarray:
+    """The bit that each hash sets at one of its probes; ``bits`` is a power of two."""
+    return (hashes + U64(probe) * (hashes >> U64(32) | U64(1))) & U64(bits - 1)
+
+
+def build_sieve(windows: DataFrame) -> Sieve:
+    """The filter over all windows and fingerprints; only its bits reach the driver."""
+    bits = min(SIEVE_BITS, 1 << (64 * windows.count() + 64).bit_length())
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(bits // 64, U64)
+        for batch in batches:
+            for column in batch.columns:
+                hashes = column.to_numpy().view(U64)
+                for probe in range(PROBES):
+                    bit = _bit(hashes, probe, bits)
+                    np.bitwise_or.at(cells, bit >> U64(6), U64(1) << (bit & U64(63)))
+        used = np.flatnonzero(cells)
+        yield pa.record_batch([pa.array(used), pa.array(cells[used].view(np.int64))], ["cell", "value"])
+
+    parts = windows.select("window", "fingerprint").mapInArrow(fill, "cell long, value long")
+    found = parts.groupBy("cell").agg(F.bit_or("value").alias("value")).toArrow()
+    cells = np.zeros(bits // 64, U64)
+    cells[found.column("cell").to_numpy()] = found.column("value").to_numpy().view(U64)
+    return Sieve(cells, sorted(r.length for r in windows.select("length").distinct().collect()))
+
+
+def _candidates(hashes: np.ndarray, row_start: np.ndarray, sieve: Sieve) -> Iterator[tuple]:
+    """(rows, first words, lengths, hashes) of the windows of a block that pass the filter."""
+    for size in sieve.lengths:
         if size == WINDOW:
             fingerprints = grams(hashes, GRAM)
             chosen = np.flatnonzero(winnow(fingerprints, WINDOW - GRAM + 1))
-            hit = chosen[_find(index.prints, fingerprints[chosen]) >= 0]
+            hit = chosen[sieve.passes(fingerprints[chosen])]
             # A window that holds a common fingerprint begins at most WINDOW - GRAM words before it.
             begin = np.unique(hit[:, None] - np.arange(WINDOW - GRAM + 1))
             begin = begin[(begin >= 0) & (begin <= len(hashes) - WINDOW)]
-            if not len(begin):
-                continue
-            found = gram_at(hashes, begin, WINDOW)
+            window = gram_at(hashes, begin, WINDOW) if len(begin) else np.zeros(0, U64)
         else:
-            found = grams(hashes, size)
-            begin = np.arange(len(found))
-        whole = np.searchsorted(row_start, begin, "right") == np.searchsorted(row_start, begin + size - 1, "right")
-        begin, place = begin[whole], _find(table, found[whole])
-        yield begin[place >= 0], size, place[place >= 0]
-
-
-def _mark(block, index: Index, earlier: list[list[int]]) -> tuple[np.ndarray, list, list]:
-    """Per row of a block: words, hit ranges merged with ``earlier`` ones, and items found."""
-    found = words(block, ALPHANUMERIC)
-    n, row_start = len(found.hash), found.row_start
-    edges = np.zeros(n + 1, np.int64)
-    pairs = []
-    for begin, size, place in _occurrences(found.hash, row_start, index):
-        np.add.at(edges, begin, 1)
-        np.add.at(edges, begin + size, -1)
-        _, first, of = index.windows[size]
+            window = grams(hashes, size)
+            begin = np.arange(len(window))
+        held = sieve.passes(window)
+        begin, window = begin[held], window[held]
         row = np.searchsorted(row_start, begin, "right") - 1
-        count = first[place + 1] - first[place]
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        pairs.append(np.repeat(row, count) * len(index.items) + of[np.repeat(first[place], count) + step])
-    for row, ranges in enumerate(earlier):
-        for a, b in zip(ranges[::2], ranges[1::2]):
-            edges[row_start[row] + a] += 1
-            edges[row_start[row] + b] -= 1
-    ranges, items = [[] for _ in range(len(block))], [[] for _ in range(len(block))]
-    if edges.any():
-        hit = np.cumsum(edges) > 0
-        hit[n:] = False
-        cuts = np.zeros(n + 1, bool)
-        cuts[row_start] = True
-        before = np.concatenate(([False], hit[:-1]))
-        starts = np.flatnonzero(hit & (~before | cuts))
-        ends = np.flatnonzero(before & (~hit | cuts))
-        rows = np.searchsorted(row_start, starts, "right") - 1
-        for row, a, b in zip(rows.tolist(), starts.tolist(), ends.tolist()):
-            ranges[row] += [a - int(row_start[row]), b - int(row_start[row])]
-    for pair in np.unique(np.concatenate([np.zeros(0, np.int64), *pairs])).tolist():
-        items[pair // len(index.items)].append(index.items[pair % len(index.items)])
-    return np.diff(row_start), ranges, items
-
-
-def _scanner(index, through: list[str], first: bool, last: bool):
-    """The Arrow function that holds one part of the benchmark against every document."""
+        whole = begin + size <= row_start[row + 1]
+        yield row[whole], (begin - row_start[row])[whole], np.full(whole.sum(), size), window[whole]
+
+
+def _scan(batch: pa.RecordBatch, sieve: Sieve) -> tuple[np.ndarray, list, list[np.ndarray]]:
+    """Words per row, a digest of each text with candidates (else None), and all candidates."""
+    n_words, keys, found = [np.zeros(0, np.int64)], [None] * len(batch), [(np.zeros(0, np.int64),) * 4]
+    for block in text_blocks(batch.column("text")):
+        of = words(block, ALPHANUMERIC)
+        n_words.append(np.diff(of.row_start))
+        for row, begin, size, window in _candidates(of.hash, of.row_start, sieve):
+            found.append((row + block.first, begin, size, window.view(np.int64)))
+            for r in np.unique(row).tolist():
+                text = block.data[block.offsets[r] : block.offsets[r + 1]]
+                keys[block.first + r] = hashlib.sha256(text.tobytes()).digest()
+    return np.concatenate(n_words), keys, [np.concatenate(column) for column in zip(*found)]
+
+
+def _parts() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+
+
+def _shared_windows(docs: DataFrame, windows: DataFrame, sieve) -> DataFrame:
+    """Rows (text_key, begin, length, window, part) for every benchmark window in a distinct text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[], [], []]
-            for block in text_blocks(batch.column("text")):
-                rows = slice(block.first, block.first + len(block))
-                earlier = [] if first else batch.column("hits")[rows].to_pylist()
-                for column, values in zip(columns, _mark(block, index.value, earlier)):
-                    column.extend(values)
-            if not first:
-                both = zip(columns[2], batch.column("items").to_pylist())
-                columns[2] = [sorted({*new, *old}) for new, old in both]
-            kept = through if last else [*through, "text"]
-            types = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())
-            found = [pa.array(c, t) for c, t in zip(columns, types)]
-            arrays = [batch.column(c) for c in kept]
-            yield pa.record_batch(arrays + found, [*kept, "n_words", "hits", "items"])
-
-    return scan
+            _, keys, (row, *found) = _scan(batch, sieve.value)
+            key = pa.array([keys[r] for r in row.tolist()], pa.binary())
+            yield pa.record_batch([key, *map(pa.array, found)], ["text_key", "begin", "length", "window"])
+
+    found = docs.select("text").mapInArrow(scan, "text_key binary, begin long, length long, window long").distinct()
+    found = found.withColumn("part", F.pmod(F.xxhash64("text_key", "begin"), F.lit(PARTS)).cast("int"))
+    return found.join(windows.select("length", "window", _parts()), ["length", "window", "part"], "left_semi")
+
+
+def _marks(shared: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per text_key: hits, the merged ranges of its shared windows, and the items they are from."""
+    in_text = Window.partitionBy("text_key").orderBy("begin", "end")
+    reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    ranges = shared.select("text_key", "begin", (F.col("begin") + F.col("length")).alias("end"))
+    ranges = ranges.withColumn("opens", F.coalesce(F.col("begin") > reach, F.lit(True)).cast("int"))
+    run = F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    ranges = ranges.withColumn("run", run).groupBy("text_key", "run").agg(F.min("begin").alias("a"), F.max("end").alias("b"))
+    ordered = F.sort_array(F.collect_list(F.struct("a", "b")))
+    hits = ranges.groupBy("text_key").agg(F.flatten(F.transform(ordered, lambda r: F.array(r["a"], r["b"]))).alias("hits"))
+    once = shared.select("text_key", "length", "window", "part").distinct()
+    named = once.join(windows.select("item", "length", "window", _parts()), ["length", "window", "part"])
+    items = named.select("text_key", "item").distinct().groupBy("text_key")
+    return hits.join(items.agg(F.sort_array(F.collect_list("item")).alias("items")), "text_key")
 
 
 def _marked(docs: DataFrame, benchmark: DataFrame, carry: list[str]) -> DataFrame:
     """``find_contamination`` with the carried columns named _0, _1, ... against clashes."""
     windows = written(benchmark_windows(benchmark), "windows")
-    parts = -(-windows.count() // INDEX_WINDOWS) or 1
+    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(windows))
+    marks = _marks(written(_shared_windows(docs, windows, sieve), "shared"), windows)
     names = [f"_{i}" for i in range(len(carry))]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_words, keys, _ = _scan(batch, sieve.value)
+            arrays = [*(batch.column(c) for c in [*names, "part"]), pa.array(n_words), pa.array(keys, pa.binary())]
+            yield pa.record_batch(arrays, [*names, "part", "n_words", "text_key"])
+
     kept = [StructField(n, docs.schema[c].dataType) for n, c in zip(names, carry)]
-    text = StructField("text", StringType())
-    marks = [StructField("n_words", LongType()), StructField("hits", ArrayType(LongType()))]
-    marks.append(StructField("items", ArrayType(StringType())))
-    state = docs.select(*(docs[c].alias(n) for n, c in zip(names, carry)), "text")
-    for part in range(parts):
-        held = windows.filter(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
-        index = docs.sparkSession.sparkContext.broadcast(_index(held.toArrow()))
-        last = part == parts - 1
-        schema = StructType([*kept, *([] if last else [text]), *marks])
-        state = state.mapInArrow(_scanner(index, names, part == 0, last), schema)
-        if not last and part % CHAINED == CHAINED - 1:
-            state = written(state, "contamination")
-    return state
+    more = [StructField("part", LongType()), StructField("n_words", LongType()), StructField("text_key", BinaryType())]
+    part = F.pmod(F.xxhash64(docs["doc_id"]), F.lit(PARTS)).alias("part")
+    rows = docs.select(*(docs[c].alias(n) for n, c in zip(names, carry)), part, docs["text"].alias("text"))
+    rows = rows.mapInArrow(scan, StructType([*kept, *more]))
+    none = F.array().cast("array<long>"), F.array().cast("array<string>")
+    clean = rows.filter("text_key IS NULL").select(*names, "n_words", none[0].alias("hits"), none[1].alias("items"))
+    found = rows.filter("text_key IS NOT NULL").join(marks.select("*", _parts()), ["text_key", "part"], "left")
+    hits = (F.coalesce(c, empty).alias(c) for c, empty in zip(("hits", "items"), none))
+    return clean.unionByName(found.select(*names, "n_words", *hits))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """For every row of ``docs``, the benchmark windows that occur in its text.
+    """For every row of ``docs`` (doc_id, text, ...), the benchmark windows that occur in its text.
 
     Columns: those of ``carry``, then n_words; hits, the word positions [first, past, first, ...]
     covered by an occurrence of a window; and items, the ids of the items found, as strings in
     order. NULL and empty texts have no words and no hits. An item without an id is reported as
     an empty string, and repeated items count once.
 
-    The benchmark is read in parts of at most about ``INDEX_WINDOWS`` windows, and every part is
-    held against all documents, so nothing a task holds grows with either table. Documents are
-    never shuffled.
+    Documents are read where they lie. Their fingerprints meet a filter of bounded size first; the
+    windows around those that pass are joined with the benchmark's, each distinct text once. Only
+    documents with such windows are shuffled, to meet what was found in their text.
     """
     marked = _marked(docs, benchmark, list(carry))
     return marked.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(carry)), "n_words", "hits", "items")

@@ -43,10 +43,9 @@ def rows():
     return out + [(70, ITEMS[5][1].upper() + "?"), (71, ITEMS[5][1] * 2), (72, ITEMS[16][1])]
 
 
-@pytest.mark.parametrize("held", [1_000_000, 40])
-def test_marks_equal_plain_search(spark, monkeypatch, held):
-    monkeypatch.setattr(decontamination, "INDEX_WINDOWS", held)
-    monkeypatch.setattr(decontamination, "CHAINED", 2)
+@pytest.mark.parametrize("bits", [1 << 28, 64])
+def test_marks_equal_plain_search(spark, monkeypatch, bits):
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", bits)  # with 64, nearly everything passes the filter
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     got = []
     for r in find_contamination(documents(spark, rows()), items).collect():
@@ -71,6 +70,16 @@ def docs_text_length():
     return F.length("text")
 
 
+def test_a_passage_of_every_item_and_document(spark):
+    passage = " ".join(prose(7, 20))
+    items = spark.createDataFrame([(i, f"{passage} q{i}") for i in range(300)], "item_id long, text string")
+    docs = documents(spark, [(i, f"x{i % 9} {passage}") for i in range(200)])
+    found = find_contamination(docs, items).collect()
+    every = sorted(str(i) for i in range(300))
+    assert len(found) == 200
+    assert all((r.n_words, r.hits, r["items"]) == (21, [1, 21], every) for r in found)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, odd_rows())
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
