@@ -7,6 +7,7 @@ without any labelled data, and a logistic classifier learns from the estimated c
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,10 @@ from rfmlens.llm.storage import written
 
 KINDS = ("email", "ip", "card", "phone")
 
+#: Values gathered in one array before they are set aside, and code points in a piece of a text.
+BLOCK = 64
+CHUNK = 1024
+
 # A run of characters is tried from its first one only (or from where the last match ended):
 # trying every later start would take quadratic time on long runs and find nothing new.
 _MAIL_START = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++"
@@ -93,17 +98,44 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.filter(pairs, lambda p: p["value"].isNotNull())
 
 
+def _running(values: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state before each value, when ``step`` is applied to them in turn from ``zero``.
+
+    Every append copies an array, so states are gathered in blocks, and the blocks in a list of
+    their own: the time stays in proportion to the number of values.
+    """
+
+    def one(a: Column, value: Column) -> Column:
+        seen = F.concat(a["out"], F.array(a["state"]))
+        return F.struct(step(a["state"], value).alias("state"), seen.alias("out"))
+
+    def block(a: Column, held: Column) -> Column:
+        begin = F.struct(a["state"].alias("state"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(
+            held, begin, one, lambda r: F.struct(r["state"].alias("state"), F.concat(a["out"], F.array(r["out"])).alias("out"))
+        )
+
+    def all_blocks(held: Column) -> Column:
+        last = F.floor((F.size(held) - 1) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(held, b * BLOCK + 1, F.lit(BLOCK)))
+        begin = F.struct(zero.alias("state"), F.array().cast("array<array<int>>").alias("out"))
+        return F.when(F.size(held) > 0, F.aggregate(blocks, begin, block, lambda r: F.flatten(r["out"]))).otherwise(
+            F.array().cast("array<int>")
+        )
+
+    return _bound(values, all_blocks)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _starts(matches: Column) -> Column:
     """The code point at which each match starts."""
-    return F.aggregate(
-        matches,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda a, m: F.struct(
-            (a["at"] + F.length(m["before"]) + F.length(m["value"])).alias("at"),
-            F.concat(a["starts"], F.array(a["at"] + F.length(m["before"]))).alias("starts"),
-        ),
-        lambda a: a["starts"],
-    )
+    ends = _running(matches, F.lit(0), lambda at, m: at + F.length(m["before"]) + F.length(m["value"]))
+    placed = F.arrays_zip(matches.alias("match"), ends.alias("at"))
+    return F.transform(placed, lambda p: p["at"] + F.length(p["match"]["before"]))
 
 
 def _vote(yes: Column, no: Column) -> Column:
@@ -150,6 +182,27 @@ def _with_spans(docs: DataFrame, kind: str, strict: bool, name: str) -> DataFram
     return docs.withColumn(name, F.transform(placed, lambda p: _candidate(kind, strict, p["match"], p["start"])))
 
 
+def _apart() -> Column:
+    """The spans of _strict, and those of _loose that overlap no certain one.
+
+    In order of their starts, a span overlaps an earlier certain one if any of those ends after its
+    start, and a later one if the next certain start comes before its end.
+    """
+
+    def tagged(name: str, loose: bool) -> Column:
+        return F.transform(name, lambda s: F.struct(s["start"].alias("start"), F.lit(loose).alias("loose"), s.alias("span")))
+
+    def pick(ordered: Column) -> Column:
+        ends = _running(ordered, F.lit(0), lambda end, s: F.when(s["span"]["certain"], F.greatest(end, s["span"]["end"])).otherwise(end))
+        last = F.lit(2**31 - 1)
+        nexts = _running(F.reverse(ordered), last, lambda at, s: F.when(s["span"]["certain"], s["start"]).otherwise(at))
+        around = F.arrays_zip(ordered.alias("s"), ends.alias("end"), F.reverse(nexts).alias("next"))
+        alone = F.filter(around, lambda p: ~p["s"]["loose"] | ((p["end"] <= p["s"]["start"]) & (p["next"] >= p["s"]["span"]["end"])))
+        return F.transform(alone, lambda p: p["s"]["span"])
+
+    return _bound(F.array_sort(F.concat(tagged("_strict", False), tagged("_loose", True))), pick)
+
+
 def add_candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with _spans: all candidate spans of the text, each with its labelers' votes."""
     strict, loose = [f"_strict_{k}" for k in KINDS], [f"_loose_{k}" for k in LOOSE]
@@ -158,11 +211,7 @@ def add_candidates(docs: DataFrame) -> DataFrame:
     for kind, name in zip(LOOSE, loose):
         docs = _with_spans(docs, kind, False, name)
     docs = docs.withColumn("_strict", F.concat(*strict)).withColumn("_loose", F.concat(*loose))
-    apart = F.filter(
-        "_loose",
-        lambda x: ~F.exists("_strict", lambda s: s["certain"] & (s["start"] < x["end"]) & (x["start"] < s["end"])),
-    )
-    docs = docs.withColumn("_spans", F.concat("_strict", apart))
+    docs = docs.withColumn("_spans", F.when(F.size("_loose") > 0, _apart()).otherwise(F.col("_strict")))
     return docs.drop("_strict", "_loose", "_matches", *strict, *loose)
 
 
@@ -257,19 +306,28 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) ->
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind, such as <email>."""
-    found = find_personal_data(docs, tuple(docs.columns))
-    by_place = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    whole = docs.select(docs["text"].alias("text"), F.struct(*(docs[c].alias(c) for c in docs.columns)).alias("_row"))
+    found = find_personal_data(whole, ("text", "_row"))
+    text = F.when(F.size("_spans") > 0, _redacted()).otherwise(F.col("text"))
+    return found.select(*((text if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns))
 
-    def replace(a: Column, s: Column) -> Column:
-        ahead = F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] >= a["at"], ahead).otherwise(a["out"]).alias("out")
-        )
 
-    def rest(a: Column) -> Column:
-        return F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text)))
+def _redacted() -> Column:
+    """The text with the kinds of _spans in their place; a span that begins within another one goes with it."""
+    by_place = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    clean = F.when(F.size("_spans") > 0, F.aggregate(by_place, start, replace, rest)).otherwise(text)
-    return found.withColumn("text", clean).select(docs.columns)
+    def cut(chunks: Column, a: Column, b: Column) -> Column:
+        """Code points ``a`` to ``b``, found without reading the text from its beginning."""
+        first = F.floor(a / CHUNK).cast("int")
+        held = F.slice(chunks, first + 1, F.floor(b / CHUNK).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), a - first * CHUNK + 1, b - a)
+
+    def replaced(spans: Column, chunks: Column) -> Column:
+        covered = _running(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]))
+        placed = F.filter(F.arrays_zip(spans.alias("s"), covered.alias("at")), lambda p: p["s"]["start"] >= p["at"])
+        parts = F.transform(placed, lambda p: F.concat(cut(chunks, p["at"], p["s"]["start"]), F.lit("<"), p["s"]["kind"], F.lit(">")))
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), cut(chunks, end, F.length("text")))
+
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return _bound(by_place, lambda spans: _bound(chunks, lambda c: replaced(spans, c)))

@@ -75,5 +75,19 @@ def test_redaction(spark):
     assert all(got[i] == t for i, t in odd_rows())
 
 
+def test_thousands_of_spans_in_one_text(spark):
+    found, clean = [], []
+    for i in range(30_000):
+        found.append(f"é{i} 10.{i % 256}.0.{i % 7}" if i % 3 else f"u{i}@h.example")
+        clean.append(f"é{i} <ip>" if i % 3 else "<email>")
+    docs = documents(spark, [(1, ", ".join(found) + " end"), (2, "no 10.0.0.1")])
+    docs = docs.withColumn("_spans", F.lit("kept")).withColumn("_row", F.lit(7))
+    got = redact(docs)
+    assert got.columns == docs.columns
+    rows = {r.doc_id: r for r in got.collect()}
+    assert rows[1].text == ", ".join(clean) + " end"
+    assert (rows[2].text, rows[2]["_spans"], rows[2]["_row"]) == ("no <ip>", "kept", 7)
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, odd_rows()).filter(F.lit(False))).count() == 0
