@@ -29,6 +29,8 @@ CUTOFF = 60.0
 FLOORS = (0.45, 0.03, 0.1, 0.15)
 #: Small groups lean on the floors, as if so many documents more had just that spread.
 PRIOR_ROWS = 20
+#: A group with fewer documents cannot show what is usual in it, so all documents of its language do.
+MIN_ROWS = 2 * len(FLOORS) + 2
 #: Parts into which every group's rows are dealt when they are joined to the group's estimates.
 PARTS = 64
 
@@ -148,13 +150,27 @@ def outlier_distance(rows: DataFrame) -> DataFrame:
     return _with_estimates(near, _support(near)).withColumn("distance", F.col("distance") / scale)
 
 
+def _with_languages(rows: DataFrame) -> DataFrame:
+    """``rows`` of the groups to fit, with _judged: whether the row's verdict comes from that group.
+
+    A row counts in its own group and in that of its language; small groups are not fitted.
+    """
+    sizes = written(rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")), "sizes")
+    small = F.col("_size") < MIN_ROWS
+    sized = _with_estimates(rows, sizes)
+    language = F.concat(F.lit("\x03"), F.substring_index("_group", "\x01", 1))
+    wide = sized.withColumn("_judged", small).withColumn("_group", language)
+    return sized.filter(~small).withColumn("_judged", F.lit(True)).unionByName(wide)
+
+
 def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, lang, source, ...).
 
     Columns: those of ``carry``, the five ``COUNTS``, base_failed (too short, or mostly repeated
     three-word windows), distance and kept. Documents that pass the fixed limits are kept unless
     their distance exceeds ``CUTOFF``; the estimates are made per language and source over all
-    documents that pass, NULL being a language or source of its own. NULL text has no words.
+    documents that pass, NULL being a language or source of its own. Where these are fewer than
+    ``MIN_ROWS``, the estimates of the whole language hold. NULL text has no words.
     """
     columns = list(dict.fromkeys([*carry, "text", "lang", "source"]))
     counted = _counts(docs.select(*columns))
@@ -166,7 +182,7 @@ def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Data
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     rows = counted.select("*", failed.alias("_failed"), *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
     counts = [F.col(f"_{c}").alias(c) for c in COUNTS]
-    sound = outlier_distance(rows.filter(~failed))
+    sound = outlier_distance(_with_languages(rows.filter(~failed))).filter("_judged")
     sound = sound.select(*carry, *counts, F.lit(False).alias("base_failed"), "distance", (F.col("distance") <= CUTOFF).alias("kept"))
     rest = rows.filter(failed).select(
         *carry, *counts, F.lit(True).alias("base_failed"), F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")

@@ -53,5 +53,13 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert kept == {i: i < 200 for i, _ in rows}
 
 
+def test_a_source_of_one_document_is_held_against_its_language(spark):
+    rows = [(i, " ".join(prose(i, 60 + 13 * i % 700))) for i in range(60)]
+    rows += [(100, " ".join(w + "$$#" for w in prose(1, 90))), (101, " ".join(prose(2, 90)))]
+    alone = F.when(F.col("doc_id") >= 100, F.col("doc_id").cast("string")).otherwise("src0")
+    docs = documents(spark, rows).withColumn("source", alone)
+    assert [r.doc_id for r in judge_quality(docs).filter("NOT kept").collect()] == [100]
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, odd_rows()).limit(0)).count() == 0
