@@ -26,18 +26,17 @@ class CountTree:
 
     @classmethod
     def build(cls, text: str, encode: TextEncoder) -> "CountTree":
-        cuts, at = [0], 0
-        while at < len(text):
-            at = next_break(text, at + SEGMENT)
-            cuts.append(at)
-        leaves = 1 << max(0, len(cuts) - 2).bit_length()
-        counts = [[b - a, tokens(text[a:b], encode)] for a, b in zip(cuts, cuts[1:])]
-        sums = [[0, 0]] * leaves + counts + [[0, 0]] * (leaves - len(counts))
-        tree = cls(text, sums)
-        for node in range(leaves - 1, 0, -1):
-            tree._add_up(node)
+        tree = cls(text, [])
+        tree._plant(segment_counts(text, encode))
         return tree
 
+    def _plant(self, counts: list[list[int]]) -> None:
+        """Makes ``counts`` the segments, and sums them up."""
+        self.leaves = 1 << max(0, len(counts) - 1).bit_length()
+        self.sums = [[0, 0]] * self.leaves + counts + [[0, 0]] * (self.leaves - len(counts))
+        for node in range(self.leaves - 1, 0, -1):
+            self._add_up(node)
+
     @property
     def total(self) -> int:
         return self.sums[1][1]
@@ -59,8 +58,10 @@ class CountTree:
     def replace(self, start: int, deleted: int, inserted: str, encode: TextEncoder) -> int:
         """Edits the text and its counts; returns how many characters were encoded again.
 
-        Places beyond the text mean its end. The edited segments become one, joined by the next
-        one for as long as the last word of the new text would run into it.
+        Places beyond the text mean its end. The edited segments are joined by the next one for as
+        long as the last word of the new text would run into it, and cut anew once they are long.
+        Segments that do not fit in the place of the old ones make the tree grow; that adds up
+        known counts, but encodes nothing.
         """
         start = min(max(start, 0), len(self.text))
         end = min(start + max(deleted, 0), len(self.text))
@@ -74,10 +75,14 @@ class CountTree:
             past += self.sums[last][0]
         new = joined + self.text[end:past]
         self.text = self.text[:begin] + new + self.text[past:]
-        touched = set()
-        for leaf in range(first, last + 1):
-            self.sums[leaf] = [len(new), tokens(new, encode)] if leaf == first else [0, 0]
-            touched.add(leaf // 2)
+        counts = segment_counts(new, encode) if len(new) > 2 * SEGMENT else [[len(new), tokens(new, encode)]]
+        room = last + 1 - first
+        if len(counts) > room:
+            around = self.sums[self.leaves : first], self.sums[last + 1 :]
+            self._plant([c for c in (*around[0], *counts, *around[1]) if c[0]])
+            return len(new)
+        self.sums[first : last + 1] = counts + [[0, 0]] * (room - len(counts))
+        touched = {leaf // 2 for leaf in range(first, last + 1)}
         while touched and max(touched) > 0:
             for node in touched:
                 self._add_up(node)
@@ -99,6 +104,15 @@ def tokens(text: str, encode: TextEncoder) -> int:
     return len(encode.encode(text.encode("utf-8", "replace"))) // 4
 
 
+def segment_counts(text: str, encode: TextEncoder) -> list[list[int]]:
+    """[characters, tokens] of each segment of ``text``."""
+    cuts, at = [0], 0
+    while at < len(text):
+        at = next_break(text, at + SEGMENT)
+        cuts.append(at)
+    return [[b - a, tokens(text[a:b], encode)] for a, b in zip(cuts, cuts[1:])]
+
+
 TREE = ArrayType(ArrayType(LongType()))
 ARROW_TREE = pa.list_(pa.list_(pa.int64()))
 

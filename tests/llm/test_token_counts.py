@@ -26,6 +26,18 @@ def test_random_edits_equal_a_fresh_count():
             assert again <= len(text)
 
 
+def test_edits_after_large_insertions_and_many_appends_stay_cheap():
+    encode = encoder(tokenizer_file())
+    tree = CountTree.build("some words " * 20, encode)
+    tree.replace(100, 0, " ".join(prose(1, 60_000)), encode)
+    assert all(tree.replace(place, 1, "x", encode) < 2000 for place in range(0, len(tree.text), 9999))
+    assert tree.total == tokens(tree.text, encode)
+    tree = CountTree.build("", encode)
+    again = sum(tree.replace(len(tree.text), 0, f"and {i} more words. ", encode) for i in range(2000))
+    assert again < 2000 * 1100
+    assert tree.total == tokens(tree.text, encode)
+
+
 def test_documents_with_edits(spark):
     docs = documents(spark, odd_rows())
     edit = F.struct(F.lit(2).cast("long").alias("start"), F.lit(1).cast("long").alias("deleted"), F.lit("ab c").alias("inserted"))
