@@ -6,7 +6,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.operators import anomaly, baskets, churn, clean, clusters, derive, habits, history, lifetime, quality, reports
+from rfmlens.operators import (
+    anomaly,
+    baskets,
+    cancellations,
+    churn,
+    clean,
+    clusters,
+    derive,
+    habits,
+    history,
+    lifetime,
+    quality,
+    reports,
+)
 from rfmlens.plans.batch import BATCH_COLUMNS, customer_reports, label_batch
 from rfmlens.sources.files import write_table
 from rfmlens.sources.tables import fresh_output_dir, read_table
@@ -129,6 +142,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(write_table(items, fresh_output_dir(spark, "basket_items")))
 
 
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled unit with the purchase it reverses."""
+    return cancellations.match_cancellations(order_lines(spark, data_dir))
+
+
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of customers with similar recency, frequency and spend."""
     buyers = derive_rfm_snapshot(spark, data_dir).filter("frequency >= 1")
