@@ -3,10 +3,11 @@
 Lines arrive in ``loaded_at`` order; an invoice's lines can be late relative to its
 ``invoice_ts`` and single lines can arrive twice as exact copies.
 
-* Exact copies share every column, ``loaded_at`` included. Streaming ``dropDuplicates`` on a
-  digest of the line removes them. There is no watermark: a line counts however late it is, and
-  the state keeps 32 bytes per line.
-* Each micro-batch appends its per-invoice partial totals to an invoice log as a new,
+* Each micro-batch first appends its lines, with a digest for the description, to a line log.
+  Exact copies share every column, ``loaded_at`` included, so a batch's lines are compared only
+  with logged lines of the days on which the batch was loaded. There is no watermark: a line counts
+  however late it is, and the lines seen so far lie on disk, not in the executors' memory.
+* It then appends its per-invoice partial totals to an invoice log as a new,
   committed version (see :mod:`rfmlens.streaming.versioned`). Readers take one committed
   attempt per batch, so a restart after a failure neither loses nor double counts lines.
 * Only customers touched by the batch are recomputed, from their entries in the log, and
@@ -37,6 +38,7 @@ from rfmlens.operators.derive import (
 )
 from rfmlens.streaming.versioned import last_committed, read_committed, write_batch
 
+LINE_LOG = "lines"
 INVOICE_LOG = "invoice_log"
 CUSTOMER_LOG = "customers"
 MERGED_LOG = "merged_invoices"
@@ -62,6 +64,16 @@ def customers_from_invoice_log(log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     return customers_from_invoices(_summed(log), as_of)
 
 
+def first_deliveries(lines: DataFrame, batch_id: int) -> DataFrame:
+    """Lines of batch ``batch_id`` that no earlier batch in ``lines`` brought, copies counted once."""
+    day = F.col("loaded_on")
+    first, last = lines.filter(F.col("batch_id") == batch_id).agg(F.min(day), F.max(day)).first()
+    near = lines.filter(day.isNull() | day.between(F.lit(first), F.lit(last)))
+    # Dealt by invoice, so the invoice totals that follow need no further shuffle.
+    seen = near.repartition("customer_id", "invoice_no").groupBy(*LINE_COLUMNS)
+    return seen.agg(F.min("batch_id").alias("batch_id")).filter(F.col("batch_id") == batch_id)
+
+
 def read_invoice_log(spark: SparkSession, out_dir: str, schema: StructType, batch_id: int) -> DataFrame:
     """Partials of all batches up to ``batch_id``: the last merged version before it, and what followed."""
     merged_dir = os.path.join(out_dir, MERGED_LOG)
@@ -75,8 +87,15 @@ def read_invoice_log(spark: SparkSession, out_dir: str, schema: StructType, batc
 def _merge_batch(out_dir: str, merge_every: int = MERGE_EVERY):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        known = batch.filter(F.col("customer_id").isNotNull()).select(*LINE_COLUMNS)
+        known = known.withColumn("description", F.unhex(F.sha2("description", 256)))
+        # Parquet skips whole files by their dates, which it cannot do by times without a zone.
+        known = known.withColumn("loaded_on", F.to_date("loaded_at"))
+        line_dir = os.path.join(out_dir, LINE_LOG)
+        write_batch(known, line_dir, batch_id)
+        lines = first_deliveries(read_committed(spark, line_dir, known.schema, 0, batch_id), batch_id)
         # Few files per bucket and batch; a bucket that outgrows one task is split.
-        partials = invoice_partials(batch).withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        partials = invoice_partials(lines).withColumn("bucket", _bucket()).hint("rebalance", "bucket")
         log_dir = os.path.join(out_dir, INVOICE_LOG)
         write_batch(partials, log_dir, batch_id, ["bucket"])
         log = read_invoice_log(spark, out_dir, partials.schema, batch_id)
@@ -104,10 +123,8 @@ def start_rfm_measures_stream(
     ``lines`` is a streaming DataFrame of invoice lines, in any order. Restarting with the same ``checkpoint_dir``
     resumes where the stream stopped.
     """
-    line = F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256))
-    unique = lines.withColumn("_line", line).dropDuplicates(["_line"]).drop("_line")
     writer = (
-        unique.writeStream.foreachBatch(_merge_batch(out_dir, merge_every))
+        lines.writeStream.foreachBatch(_merge_batch(out_dir, merge_every))
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"rfm_measures_{os.path.basename(out_dir.rstrip('/'))}")
     )

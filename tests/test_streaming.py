@@ -110,3 +110,25 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     merge(lines, 0)  # the same micro-batch again, as after a failure before the checkpoint
     want = derive_rfm_snapshot(spark.createDataFrame(made_up_lines(), LINE_SCHEMA))
     assert as_bag(read_rfm_measures(spark, out).collect()) == as_bag(want.collect())
+
+
+def test_lines_seen_are_kept_on_disk_and_copies_found_in_any_order(spark, scratch_dir):
+    """Made-up deliveries: copies within a batch, copies of older batches, and older lines arriving last."""
+    lines = made_up_lines()
+    chunks = [lines[6:] + lines[:1], lines[:7], lines[2:9]]
+    feed, out, ckpt = (os.path.join(scratch_dir, n) for n in ("feed", "out", "ckpt"))
+    query = start_rfm_measures_stream(line_stream(spark, _stored(spark, chunks[0], feed), LINE_SCHEMA), out, ckpt)
+    query.processAllAvailable()
+    for chunk in chunks[1:]:
+        _stored(spark, chunk, feed)
+        query.processAllAvailable()
+    kept_in_memory = [p["stateOperators"] for p in query.recentProgress]
+    query.stop()
+    want = derive_rfm_snapshot(spark.createDataFrame(lines, LINE_SCHEMA))
+    assert as_bag(read_rfm_measures(spark, out).collect()) == as_bag(want.collect())
+    assert not any(kept_in_memory)
+
+
+def _stored(spark, lines, feed):
+    spark.createDataFrame(lines, LINE_SCHEMA).write.mode("append").parquet(feed)
+    return feed
