@@ -39,10 +39,12 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 
     Exact copies of a line make one ``duplicate_copy`` row with the number of copies after the
     first. They are found by ``description_digest`` (SHA-256), so long texts are not shuffled;
-    such a row has the digest but no description.
+    such a row has the digest but no description. Lines are dealt by invoice before they are
+    compared: hardly any line has a copy, so counting before the shuffle would only fill memory
+    and spill, and an invoice's lines side by side compress well.
     """
     lines = lines.select(*LINE_COLUMNS, F.sha2("description", 256).alias("description_digest"))
-    by_digest = [c for c in lines.columns if c != "description"]
+    compared = [c for c in lines.columns if c not in ("description", "description_digest")]
     checks = _row_checks()
     reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     per_row = lines.select(
@@ -51,10 +53,17 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
         F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
     )
     copies = (
-        lines.groupBy(*by_digest)
+        lines.select(*compared, F.unhex("description_digest").alias("_digest"))
+        .repartition("customer_id", "invoice_no")
+        .groupBy(*compared, "_digest")
         .agg((F.count(F.lit(1)) - 1).alias("lines"))
         .filter(F.col("lines") > 0)
-        .withColumn("reason", F.lit("duplicate_copy"))
+        .select(
+            *compared,
+            F.lower(F.hex("_digest")).alias("description_digest"),
+            "lines",
+            F.lit("duplicate_copy").alias("reason"),
+        )
     )
     return per_row.unionByName(copies, allowMissingColumns=True)
 

@@ -1,8 +1,9 @@
 """Hand-worked results of saved views and line checks, and their plans; all rows are made up."""
 
 import datetime as dt
+import hashlib
 
-from rfmlens.operators.quality import order_lines_quality
+from rfmlens.operators.quality import order_lines_quality, quarantine_lines
 from rfmlens.operators.views import saved_view_coverage, saved_view_kpis
 
 CUSTOMERS = (
@@ -68,3 +69,19 @@ def test_line_checks_count_every_copy_after_the_first(spark):
         "late_arrival": 1,
         "description_missing": 1,
     }
+
+
+def test_copies_are_compared_only_after_lines_are_dealt_by_invoice(spark):
+    at = dt.datetime(2026, 3, 1)
+    mug = ("100", "10001", "mug", 1, 2.0, at, None, "Ardenia", at)
+    lines = spark.createDataFrame(
+        [mug, mug, (*mug[:2], None, *mug[3:])],
+        "invoice_no string, stock_code string, description string, quantity int, unit_price double,"
+        " invoice_ts timestamp_ntz, customer_id long, country string, loaded_at timestamp_ntz",
+    )
+    found = quarantine_lines(lines)
+    (copy,) = found.filter("reason = 'duplicate_copy'").collect()
+    digest = hashlib.sha256(b"mug").hexdigest()
+    assert (copy.lines, copy.description, copy.description_digest, copy.invoice_no) == (1, None, digest, "100")
+    exchanges = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in x]
+    assert len(exchanges) == 1 and "hashpartitioning(customer_id" in exchanges[0]
