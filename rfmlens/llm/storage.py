@@ -9,8 +9,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` stored once as Parquet in the cluster's shared folder, and read from there.
 
     Later passes read the small stored columns instead of repeating the work behind them,
-    and a lost executor costs one task rather than a recomputation.
+    and a lost executor costs one task rather than a recomputation. Zstandard packs texts and
+    token ids into about two thirds of what Parquet's default takes.
     """
     path = fresh_output_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
