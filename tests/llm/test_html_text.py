@@ -2,9 +2,10 @@
 
 import time
 
+import numpy as np
 import pytest
 
-from rfmlens.llm.html_text import extract_main_text, page_parts
+from rfmlens.llm.html_text import extract_main_text, page_parts, suffix_array
 
 ARTICLES = {
     "<nav><ul><li><a href='/x'>Menu</a></ul></nav><article><h1>A&amp;B</h1><p>one<b>two</b> three<br>four</article><footer>F</footer>":
@@ -70,3 +71,25 @@ def test_only_whole_blocks_on_many_pages_go(spark):
     assert [got[i] for i in range(20)] == [f"n{i} says {phrase} m{i}" + f" {some}" * (i < 3) for i in range(20)]
     assert got[30] == got[31] == "one story under two addresses that is told here"
     assert got[40] == notice
+
+
+def test_suffixes_are_sorted_to_the_end_of_their_page():
+    pages = [[3, 1, 3, 1, 3, 1, 2], [1, 3, 1, 2], [], [2], [1] * 40, [1, 3, 1, 2]]
+    ends = np.repeat(np.cumsum([len(p) for p in pages]), [len(p) for p in pages])
+    tokens = np.array([t for p in pages for t in p], np.uint64)
+    suffixes = [tokens[i:end].tolist() for i, end in enumerate(ends)]
+    assert [suffixes[i] for i in suffix_array(tokens, ends)] == sorted(suffixes)
+
+
+def test_notices_that_some_pages_mark_leave_all_articles(spark):
+    notice = "sign up today and get all our stories by mail"
+    story = [f"part {p} of a story that is told again with one other word" for p in "abcd"]
+    rows = [(i, f"<article><p>n{i} own text</p><p>{notice}</p><p>end {i}</p></article>") for i in range(6)]
+    rows += [(i, f"<article>n{i}</article><aside>{notice}</aside><aside>{story[0]}</aside>") for i in range(6, 10)]
+    rows += [(10, f"<article><h1>{story[0]}</h1><p>more</p></article>")]
+    rows += [(i, "<article>" + "".join(f"<p>{p}</p>" for p in story[1:]) + f"<p>version {i}</p></article>") for i in range(11, 15)]
+    pages = spark.createDataFrame([(i, f"https://h.example/{i}", h) for i, h in rows], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert [got[i] for i in range(10)] == [f"n{i} own text end {i}" if i < 6 else f"n{i}" for i in range(10)]
+    assert got[10] == f"{story[0]} more"
+    assert [got[i] for i in range(11, 15)] == [" ".join([*story[1:], f"version {i}"]) for i in range(11, 15)]
